@@ -7,7 +7,7 @@ possible, which keeps the results independent of the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Epoch values above this are milliseconds, otherwise seconds (exchange feeds mix both).
@@ -80,44 +80,61 @@ def parse_trade_date(text: Column | str) -> Column:
                   F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 
-def plain_decimal_text(text: Column | str) -> Column:
-    """Decimal text with any exponent shifted into the digits ('1.634e+01' -> '16.34'); plain text
-    passes through; null when the text is not a decimal number.  String work only, so no rounding."""
-    text = F.trim(col_(text))
-    is_plain = text.rlike(PLAIN_DECIMAL) & text.rlike("[0-9]")
-    sign = F.regexp_extract(text, EXPONENT_DECIMAL, 1)
-    int_part = F.regexp_extract(text, EXPONENT_DECIMAL, 2)
-    frac_part = F.regexp_extract(text, EXPONENT_DECIMAL, 3)
-    exponent = F.regexp_extract(text, EXPONENT_DECIMAL, 4).try_cast("int")
-    digits = F.concat(int_part, frac_part)
-    point = F.length(int_part) + exponent
-    n = F.length(digits)
-    shifted = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."),
-                            F.substr(digits, point + F.lit(1)))))
-    is_exp = text.rlike(EXPONENT_DECIMAL) & digits.rlike("[0-9]") & (F.abs(exponent) <= F.lit(400))
-    return F.when(is_plain, text).when(is_exp, F.concat(sign, shifted))
-
-
 def is_decimal_text(text: Column | str) -> Column:
-    """True when the text is a decimal number (plain or exponent form)."""
-    return plain_decimal_text(text).isNotNull()
-
-
-def truncate_decimal_text(text: Column | str, precision: int, scale: int) -> Column:
-    """Decimal text cut toward zero to ``scale`` places, as decimal(precision, scale).
-
-    Surplus digits are cut from the text before the cast, because a cast would round them.  Null
-    when the text is not a decimal number or does not fit."""
-    plain = plain_decimal_text(text)
-    sign = F.regexp_extract(plain, PLAIN_DECIMAL, 1)
-    int_part = F.regexp_extract(plain, PLAIN_DECIMAL, 2)
-    frac_part = F.substring(F.regexp_extract(plain, PLAIN_DECIMAL, 3), 1, scale)
-    cut = F.concat(sign, F.when(int_part == "", F.lit("0")).otherwise(int_part), F.lit("."),
-                   F.rpad(frac_part, scale, "0"))
-    return F.when(plain.isNotNull(), cut.try_cast(f"decimal({precision},{scale})"))
+    """True when the text is a decimal number, plain ('16.34') or in exponent form ('1.634e+01')."""
+    t = F.trim(col_(text))
+    return (t.rlike(PLAIN_DECIMAL) & t.rlike("[0-9]")) | t.rlike(EXPONENT_DECIMAL)
+
+
+def with_truncated_decimals(df: DataFrame, specs: dict[str, tuple[Column | str, int, int]]) -> DataFrame:
+    """Add decimal columns cut toward zero from decimal text: ``{out: (text, precision, scale)}``.
+
+    Surplus fractional digits are cut from the text before the cast, because a cast would round
+    them; exponent forms are first shifted into plain digits by string work, so nothing is ever
+    rounded.  A value that is not a decimal number, or does not fit, becomes null.  The steps are
+    separate projections so that each intermediate is computed once per row."""
+    steps: list[list[Column]] = [[] for _ in range(7)]
+    temp: list[str] = []
+    for out, (text, precision, scale) in specs.items():
+        p = f"_{out}_dec_"
+        t, exp_form, plain_form = p + "t", p + "exp_form", p + "plain_form"
+        mant, exp, neg, m = p + "mant", p + "exp", p + "neg", p + "m"
+        int_, frac, digits, point = p + "int", p + "frac", p + "digits", p + "point"
+        new_int, new_frac = p + "new_int", p + "new_frac"
+        temp += [t, exp_form, plain_form, mant, exp, neg, m, int_, frac, digits, point, new_int, new_frac]
+        steps[0] += [F.trim(col_(text)).alias(t)]
+        steps[1] += [F.col(t).rlike(EXPONENT_DECIMAL).alias(exp_form),
+                     (F.col(t).rlike(PLAIN_DECIMAL) & F.col(t).rlike("[0-9]")).alias(plain_form)]
+        steps[2] += [F.when(F.col(exp_form), F.substring_index(F.lower(F.col(t)), "e", 1))
+                     .otherwise(F.col(t)).alias(mant),
+                     F.when(F.col(exp_form), F.substring_index(F.lower(F.col(t)), "e", -1).try_cast("int"))
+                     .otherwise(F.lit(0)).alias(exp)]
+        steps[3] += [F.col(mant).startswith("-").alias(neg),
+                     F.regexp_replace(F.col(mant), "^[+-]", "").alias(m)]
+        steps[4] += [F.substring_index(F.col(m), ".", 1).alias(int_),
+                     F.when(F.col(m).contains("."), F.substring_index(F.col(m), ".", -1))
+                     .otherwise(F.lit("")).alias(frac)]
+        steps[5] += [F.concat(F.col(int_), F.col(frac)).alias(digits),
+                     (F.length(F.col(int_)) + F.col(exp)).alias(point)]
+        n, pt = F.length(F.col(digits)), F.col(point)
+        steps[6] += [
+            F.when(pt <= 0, F.lit(""))
+            .when(pt >= n, F.concat(F.col(digits), F.repeat(F.lit("0"), pt - n)))
+            .otherwise(F.substr(F.col(digits), F.lit(1), pt)).alias(new_int),
+            F.when(pt <= 0, F.concat(F.repeat(F.lit("0"), -pt), F.col(digits)))
+            .when(pt >= n, F.lit(""))
+            .otherwise(F.substr(F.col(digits), pt + F.lit(1))).alias(new_frac)]
+    for step in steps:
+        df = df.select("*", *step)
+    finals = []
+    for out, (text, precision, scale) in specs.items():
+        p = f"_{out}_dec_"
+        valid = (F.col(p + "plain_form") | F.col(p + "exp_form")) & (F.abs(F.col(p + "exp")) <= F.lit(400))
+        whole = F.when(F.col(p + "new_int") == "", F.lit("0")).otherwise(F.col(p + "new_int"))
+        cut = F.concat(F.when(F.col(p + "neg"), F.lit("-")).otherwise(F.lit("")), whole, F.lit("."),
+                       F.rpad(F.substring(F.col(p + "new_frac"), 1, scale), scale, "0"))
+        finals.append(F.when(valid, cut.try_cast(f"decimal({precision},{scale})")).alias(out))
+    return df.select("*", *finals).drop(*temp)
 
 
 def round_to_tick(px: Column | str, step: float = 0.1) -> Column:
