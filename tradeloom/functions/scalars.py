@@ -86,6 +86,17 @@ def is_decimal_text(text: Column | str) -> Column:
     return (t.rlike(PLAIN_DECIMAL) & t.rlike("[0-9]")) | t.rlike(EXPONENT_DECIMAL)
 
 
+def decimal_text_fits(text: Column | str, precision: int, scale: int) -> Column:
+    """True when decimal text cut to ``scale`` places fits decimal(precision, scale), i.e. has at most
+    precision - scale integer digits.  Plain text is checked by counting digits; exponent forms by
+    magnitude.  Cheap on purpose: filters on it can be evaluated early without the full parse."""
+    t = F.trim(col_(text))
+    int_digits = F.length(F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1))
+    limit = precision - scale
+    return F.when(t.rlike(EXPONENT_DECIMAL), F.abs(t.try_cast("double")) < F.lit(float(10 ** limit))) \
+        .otherwise(int_digits <= F.lit(limit))
+
+
 def with_truncated_decimals(df: DataFrame, specs: dict[str, tuple[Column | str, int, int]]) -> DataFrame:
     """Add decimal columns cut toward zero from decimal text: ``{out: (text, precision, scale)}``.
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeloom.functions import (epoch_text_to_date_text, field_or_default, integer_text_to_long,
-                                 is_decimal_text, parse_trade_date, with_truncated_decimals)
+                                 decimal_text_fits, is_decimal_text, parse_trade_date,
+                                 with_truncated_decimals)
 from tradeloom.sources import RECORD_KEY, TRADE_COLUMNS
 
 TRADE_FIELDS = ["date", "exchange", "tradeId", "instance", "price", "size", "side", "type"]
@@ -70,8 +71,9 @@ def type_trade_messages(records: DataFrame, price_scale: int = 4, size_scale: in
         parse_trade_date("_f_date").alias("_date"),
         integer_text_to_long("_f_tradeId").alias("_trade_id")),
         {"_price": ("_f_price", 18, price_scale), "_size": ("_f_size", 38, size_scale)})
-    good = (F.col("_date").isNotNull() & F.col("_trade_id").isNotNull() & F.col("_price").isNotNull()
-            & F.col("_size").isNotNull())
+    # The verdict uses text checks only, so filters on it never re-run the decimal parse.
+    good = (F.col("_date").isNotNull() & F.col("_trade_id").isNotNull()
+            & _decimal_ok("_f_price", 18, price_scale) & _decimal_ok("_f_size", 38, size_scale))
     reason = (F.when(F.col("_m").isNull(), F.lit("not_json"))
               .when(~all_present, F.lit("missing_field"))
               .when(~good, F.lit("bad_value")))
@@ -83,6 +85,10 @@ def type_trade_messages(records: DataFrame, price_scale: int = 4, size_scale: in
         F.col("_f_side").alias("side"), F.col("_f_type").alias("type"), reason.alias("reason"))
 
 
+def _decimal_ok(text: str, precision: int, scale: int) -> Column:
+    return is_decimal_text(text) & decimal_text_fits(text, precision, scale)
+
+
 def accepted_trades(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reason").isNull())
 
@@ -167,7 +173,7 @@ def type_trade_message_rows(messages: DataFrame, price_scale: int = 4, size_scal
     typed = with_truncated_decimals(messages, {"_price": ("price", 18, price_scale),
                                                "_size": ("size", 38, size_scale)})
     ok = (F.col("date").isNotNull() & F.col("tradeId").isNotNull() & F.col("instance").isNotNull()
-          & F.col("side").isNotNull() & F.col("_price").isNotNull() & F.col("_size").isNotNull())
+          & F.col("side").isNotNull() & _decimal_ok("price", 18, price_scale) & _decimal_ok("size", 38, size_scale))
     return typed.select("*", parse_trade_date("date").alias("_date"), ok.alias("_ok"))
 
 
