@@ -90,7 +90,12 @@ def live_hopping_candles(records: DataFrame, root: str, presets: Sequence[str],
         write_batch(changed, pane_log, batch_id, ["day"])
         changed.persist()
         try:
-            log = read_output(spark, pane_log)
+            # Every preset's blocks are at most a day long, so the panes any revised window needs
+            # lie within a day of a changed pane: read their latest revisions once for all presets.
+            days = changed.select(F.explode(F.array(F.col("day") - 1, F.col("day"), F.col("day") + 1))
+                                  .alias("day")).distinct()
+            log = read_output(spark, pane_log).join(days, "day", "left_semi")
+            current = latest_revision(log, ["instId", "p"], PANE_COLUMNS).persist()
             for name in presets:
                 preset = H.PRESETS[name]
                 n, adv = preset.windows_per_tick, preset.advance_seconds
@@ -101,17 +106,12 @@ def live_hopping_candles(records: DataFrame, root: str, presets: Sequence[str],
                 # Panes of blocks g and g + 1 for every touched group g.
                 needed_blocks = groups.select("instId", F.col("g").alias("b")).unionByName(
                     groups.select("instId", (F.col("g") + 1).alias("b"))).distinct()
-                days = needed_blocks.select(
-                    F.explode(F.sequence(F.floor(F.col("b") * block_seconds / F.lit(86400)).cast("long"),
-                                         F.floor(((F.col("b") + 1) * block_seconds - 1) / F.lit(86400)).cast("long")))
-                    .alias("day")).distinct()
-                relevant = (log.join(days, "day", "left_semi")
-                            .withColumn("b", F.floor(F.col("p") / F.lit(block_seconds)).cast("long"))
-                            .join(needed_blocks, ["instId", "b"], "left_semi"))
-                current = latest_revision(relevant, ["instId", "p"], PANE_COLUMNS)
-                coarse = H.coarsen_panes(current, FINE_PANE_SECONDS, adv)
+                relevant = (current.withColumn("b", F.floor(F.col("p") / F.lit(block_seconds)).cast("long"))
+                            .join(needed_blocks, ["instId", "b"], "left_semi").drop("b"))
+                coarse = H.coarsen_panes(relevant, FINE_PANE_SECONDS, adv)
                 windows = H.hopping_from_panes(coarse, preset.size_seconds, adv, groups=groups)
                 write_batch(windows.withColumn("preset", F.lit(name)), changelog, batch_id, ["preset"])
+            current.unpersist()
         finally:
             changed.unpersist()
 
