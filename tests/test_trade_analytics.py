@@ -11,6 +11,7 @@ from tradeloom.plans import trade_analytics as TA
 
 ORACLE = [
     ("ohlc_rsi_candles", TA.OHLC_RSI_CANDLES_SQL), ("rsi_signal_analysis", TA.RSI_SIGNAL_ANALYSIS_SQL),
+    ("rsi_signal_analysis_null_edge", TA.RSI_SIGNAL_ANALYSIS_NULL_EDGE_SQL),
     ("candles_since", TA.CANDLES_SINCE_SQL), ("signals_since", TA.SIGNALS_SINCE_SQL),
     ("instrument_ohlc_rsi", TA.INSTRUMENT_OHLC_RSI_SQL), ("instrument_rsi_signals", TA.INSTRUMENT_RSI_SIGNALS_SQL),
     ("ohlc_rsi_candles_1h", TA.OHLC_RSI_CANDLES_1H_SQL), ("rsi_signals_1h", TA.RSI_SIGNALS_1H_SQL),

@@ -230,6 +230,16 @@ SELECT instance, time_interval_start AS signal_time, close AS signal_price, rsi_
 FROM s WHERE signal_type IN ('overbought', 'oversold')
 """
 
+# Signal study with missing neighbours unknown: no close before the first candle, none past the last.
+RSI_SIGNAL_ANALYSIS_NULL_EDGE_SQL = (
+    RSI_SIGNAL_ANALYSIS_SQL
+    .replace("close - coalesce(lag(close) OVER (PARTITION BY instance ORDER BY time_interval_start), 0) AS chg",
+             "close - lag(close) OVER (PARTITION BY instance ORDER BY time_interval_start) AS chg")
+    .replace("coalesce(lead(close, 1) OVER w, 0)", "lead(close, 1) OVER w")
+    .replace("coalesce(lead(close, 3) OVER w, 0)", "lead(close, 3) OVER w")
+    .replace("coalesce(lead(close, 5) OVER w, 0)", "lead(close, 5) OVER w")
+    .replace("coalesce(lead(close, 10) OVER w, 0)", "lead(close, 10) OVER w"))
+
 # Candle view rows after the default cut-off time.
 CANDLES_SINCE_SQL = ("SELECT * FROM (" + OHLC_RSI_CANDLES_SQL + ") x "
                      "WHERE time_interval_start > TIMESTAMPTZ '2025-10-09 13:00:00+00'")
