@@ -8,6 +8,8 @@ from tradeloom.plans import tick_jobs as TJ
 from tradeloom.sources import distinct_records, read_records, stream_records
 from tradeloom.streaming import archives as A
 from tradeloom.streaming import live_candles as LC
+from tradeloom.plans import ingest_jobs as IJ
+from tradeloom.plans import stream_jobs as STJ
 
 
 def _split_landing(small, scratch, name, parts=2):
@@ -58,3 +60,9 @@ def test_orderbook_archive_writes_each_frame_once(spark, small, scratch):
     keys = archived.select("topic", "partition", "offset")
     assert keys.distinct().count() == archived.count() > 0
     assert all(r.object_name.startswith("orderbook/api_data_") for r in archived.collect())
+
+
+def test_live_signals_equal_batch_refresh(spark, small):
+    live = STJ.live_rsi_signals(spark, small)
+    batch = IJ.rsi_signals_with_live_trades(spark, small)
+    assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
