@@ -160,6 +160,9 @@ def encode(column: pa.Array, table: Merges, sp: sentencepiece.SentencePieceProce
     found = [raw[a:b].decode() for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
     ids, count = merge_words([BLANK + w.replace(" ", BLANK) for w in found], table)
     library = sp.encode(found, num_threads=1) if found else []
+    if "" in found:  # a blank at a text's end; to the library an empty text, which has no ids
+        alone = found.index("")
+        library[alone] = ids[count[:alone].sum():][:count[alone]].tolist()
     lib_count = np.fromiter(map(len, library), np.int64, len(found))
     lib_ids = np.fromiter(itertools.chain.from_iterable(library), np.int64, int(lib_count.sum()))
     differs = np.zeros(len(found), bool)

@@ -68,8 +68,8 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     corpus[at], target[at] = rows.column("corpus").to_numpy(), rows.column("target").to_numpy()
     if not target.sum():
         return np.zeros(N_BUCKETS, np.int64)
-    target += 1
     corpus += corpus.sum() / target.sum()
+    target += 1
     return np.round(SCALE * (np.log(target / target.sum()) - np.log(corpus / corpus.sum()))).astype(np.int64)
 
 

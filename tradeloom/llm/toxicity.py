@@ -21,9 +21,9 @@ from tradeloom.llm import text_arrays as A
 
 #: Labelled documents that the model is fitted on, at most.
 MAX_LABELLED = 20_000
-MAX_WORDS = 512
-MIN_DOCS = 5
-RIDGE = 0.5
+MAX_WORDS = 300
+MIN_DOCS = 2
+RIDGE = 0.05
 SWAP_PENALTY = 100.0
 THRESHOLD = 0.7
 
