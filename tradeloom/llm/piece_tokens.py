@@ -25,7 +25,7 @@ from tradeloom.llm import text_arrays as A
 
 BLANK = "▁"
 #: Text whose words are made distinct together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Symbols from here on are characters that are no piece themselves.
 _LOOSE = 1 << 21
 _NEVER = np.int64(1 << 62)
@@ -194,7 +194,7 @@ def encode_documents(docs: DataFrame, model: bytes, keep_ids: bool = True) -> Da
             column = whole.column("text")
             ids, corrected = encode(column.fill_null("") if column.null_count else column, table, sp)
             at = 0
-            for part in A.slices([whole], max_bytes=1 << 20):  # lists of numbers take far more memory than arrays
+            for part in A.slices([whole], max_bytes=1 << 18):  # lists of numbers take far more memory than arrays
                 some = [x.tolist() for x in ids[at:at + part.num_rows]]
                 out = {"doc_id": part.column("doc_id")} | ({"ids": pa.array(some, pa.list_(pa.int32()))} if keep_ids else {})
                 yield pa.RecordBatch.from_pydict(out | {

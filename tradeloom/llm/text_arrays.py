@@ -38,7 +38,7 @@ class Words(NamedTuple):
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches into slices of at most ``max_bytes`` of text (a longer text stands alone)."""
     for batch in batches:
         if not batch.num_rows:
@@ -101,7 +101,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _power(which: str, n: int) -> np.ndarray:
     if len(_powers[which]) < n:
-        steps = np.full(max(n, 2 * len(_powers[which])), _STEP if which == "up" else _UNSTEP)
+        steps = np.full((n >> 20) + 1 << 20, _STEP if which == "up" else _UNSTEP)
         steps[0] = 1
         _powers[which] = np.cumprod(steps)
     return _powers[which][:n]
