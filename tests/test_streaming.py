@@ -1,13 +1,20 @@
+import datetime as dt
+import json
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from helpers import rows_of
 from tradeloom.operators import hopping as H
 from tradeloom.plans import tick_jobs as TJ
-from tradeloom.sources import distinct_records, read_records, stream_records
+from tradeloom.operators.candles import ohlc_rsi
+from tradeloom.operators.signals import signal_analysis
+from tradeloom.sources import RECORD_SCHEMA, TRADE_SCHEMA, distinct_records, read_records, stream_records
 from tradeloom.streaming import archives as A
 from tradeloom.streaming import live_candles as LC
+from tradeloom.streaming import live_signals as LS
 from tradeloom.plans import ingest_jobs as IJ
 from tradeloom.plans import stream_jobs as STJ
 
@@ -36,17 +43,36 @@ def test_live_candles_equal_batch_across_batches_and_restart(spark, small, scrat
     assert rows_of(table) == rows_of(TJ.tick_candles_5m(spark, small))
 
 
-def test_stream_hopping_equals_batch(spark, small, scratch):
+def test_stream_hopping_equals_batch_with_the_older_half_last(spark, small, scratch):
     landing, files = _split_landing(small, scratch, "tick_records")
     root = os.path.join(scratch, "hop")
-    for path, part in files:
+    presets = ["1m", "1h", "1d"]
+    for path, part in reversed(files):
         pq.write_table(part, path)
         LC.live_hopping_candles(stream_records(spark, landing, "tick_records", glob="tick_records-*.parquet"),
-                                root, ["1m"]).awaitTermination()
-    streamed = LC.hopping_table(spark, root).drop("preset")
+                                root, presets).awaitTermination()
+    streamed = LC.hopping_table(spark, root)
     ticks = H.hopping_ticks(distinct_records(read_records(spark, small, "tick_records")))
-    batch = H.hopping_candles(ticks, 60, 1)
-    assert rows_of(streamed.select(*H.HOPPING_COLUMNS)) == rows_of(batch)
+    for name in presets:
+        batch = H.hopping_candles(ticks, H.PRESETS[name].size_seconds, H.PRESETS[name].advance_seconds)
+        got = streamed.where(F.col("preset") == name).select(*H.HOPPING_COLUMNS)
+        assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0, name
+
+
+def test_late_ticks_count_only_within_the_grace(spark, scratch):
+    # Made-up ticks: the first candle ends at 300 s; records arrive 10 s, 890 s and 910 s after the epoch.
+    tick = lambda offset, at, px: ("ticks", 0, offset, dt.datetime.fromtimestamp(at, dt.timezone.utc),
+                                   f'{{"ts": 1000000000000, "instId": "A-B", "px": {px}, "sz": 1}}')
+    end = 1_000_000_200  # the candle of ts 10^12 ms runs from 999,999,900 s to 1,000,000,200 s
+    rows = [tick(1, end - 100, 5.0), tick(2, end + 590, 7.0), tick(3, end + 610, 9.0)]
+    tables = []
+    for n, parts in enumerate([[rows], [rows[2:], rows[:2]]]):
+        landing = os.path.join(scratch, f"late-{n}")
+        for i, part in enumerate(parts):
+            spark.createDataFrame(part, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+            LC.late_tick_candles(stream_records(spark, landing, "x", glob="*.parquet"), os.path.join(scratch, f"out-{n}")).awaitTermination()
+        tables.append(rows_of(LC.candle_table(spark, os.path.join(scratch, f"out-{n}"))))
+    assert tables[0] == tables[1] == [("A-B", 999_999_900_000, 5.0, 7.0, 5.0, 7.0, 2.0)]
 
 
 def test_orderbook_archive_writes_each_frame_once(spark, small, scratch):
@@ -66,3 +92,23 @@ def test_live_signals_equal_batch_refresh(spark, small):
     live = STJ.live_rsi_signals(spark, small)
     batch = IJ.rsi_signals_with_live_trades(spark, small)
     assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
+
+
+def test_live_signals_keep_stored_and_clear_vanished_instruments(spark, scratch):
+    # Made-up trades: A is only stored; B's stored signals vanish once live trades arrive.
+    start = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+    trade = lambda name, minute, price: (start + dt.timedelta(minutes=minute), "OKX", minute, name, Decimal(price), Decimal(1), "buy", "trade")
+    stored = spark.createDataFrame([trade("A", i, 100 - i) for i in range(20)] + [trade("B", 1, 10)], TRADE_SCHEMA)
+    message = lambda offset, minute, price: ("trades", 0, offset, start, json.dumps({
+        "date": f"2025-10-01 00:{minute:02}:00", "exchange": "OKX", "tradeId": 100 + minute, "instance": "B", "price": str(price),
+        "size": "1", "side": "buy", "type": "trade"}))
+    landing, paths = os.path.join(scratch, "landing"), LS.LiveSignalPaths(os.path.join(scratch, "live"))
+    batches = [[message(1, 0, 20)], [message(2, 2, 30), message(2, 2, 30)]]
+    for rows in batches:
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        LS.live_signals(stream_records(spark, landing, "x", glob="*.parquet"), stored, paths).awaitTermination()
+    live = spark.createDataFrame([trade("B", 0, 20), trade("B", 2, 30)], TRADE_SCHEMA)
+    want = signal_analysis(ohlc_rsi(stored.unionByName(live)))
+    got = LS.signal_table(spark, paths)
+    assert rows_of(got) == rows_of(want.select(*got.columns))
+    assert got.where("instance = 'A'").count() > 0

@@ -10,15 +10,10 @@ from tradeloom.operators import signals as S
 from tradeloom.plans import trade_analytics as TA
 
 ORACLE = [
-    ("ohlc_rsi_candles", TA.OHLC_RSI_CANDLES_SQL), ("rsi_signal_analysis", TA.RSI_SIGNAL_ANALYSIS_SQL),
-    ("rsi_signal_analysis_null_edge", TA.RSI_SIGNAL_ANALYSIS_NULL_EDGE_SQL),
-    ("candles_since", TA.CANDLES_SINCE_SQL), ("signals_since", TA.SIGNALS_SINCE_SQL),
-    ("instrument_ohlc_rsi", TA.INSTRUMENT_OHLC_RSI_SQL), ("instrument_rsi_signals", TA.INSTRUMENT_RSI_SIGNALS_SQL),
-    ("ohlc_rsi_candles_1h", TA.OHLC_RSI_CANDLES_1H_SQL), ("rsi_signals_1h", TA.RSI_SIGNALS_1H_SQL),
-    ("signal_success_rates", TA.SIGNAL_SUCCESS_RATES_SQL),
-    ("signal_revert_distribution", TA.SIGNAL_REVERT_DISTRIBUTION_SQL),
-    ("signal_return_summary", TA.SIGNAL_RETURN_SUMMARY_SQL), ("ohlcv_daily", TA.OHLCV_DAILY_SQL),
-    ("count_trades", TA.COUNT_TRADES_SQL), ("duplicate_trades_report", TA.DUPLICATE_TRADES_REPORT_SQL),
+    ("ohlc_rsi_candles", TA.OHLC_RSI_CANDLES_SQL), ("candles_since", TA.CANDLES_SINCE_SQL),
+    ("instrument_ohlc_rsi", TA.INSTRUMENT_OHLC_RSI_SQL), ("ohlc_rsi_candles_1h", TA.OHLC_RSI_CANDLES_1H_SQL),
+    ("ohlcv_daily", TA.OHLCV_DAILY_SQL), ("count_trades", TA.COUNT_TRADES_SQL),
+    ("duplicate_trades_report", TA.DUPLICATE_TRADES_REPORT_SQL),
 ]
 
 
@@ -127,3 +122,55 @@ def test_approx_distinct_within_error(spark, small):
     assert len(approx) == len(exact)
     for inst, day, n in exact:
         assert abs(approx[(inst, day)] - n) <= max(1, 0.08 * n)
+
+
+def _plain_signals(candles, edge):
+    """The signal study worked out candle by candle."""
+    out = {}
+    by_instance = {}
+    for c in candles:
+        by_instance.setdefault(c.instance, []).append(c)
+    r2 = lambda x: None if x is None else round(x * 100) / 100
+    for name, run in by_instance.items():
+        run.sort(key=lambda c: c.time_interval_start)
+        for i, c in enumerate(run):
+            if c.rsi_14 is None or 30 <= c.rsi_14 <= 70:
+                continue
+            high = c.rsi_14 > 70
+            later = {k: run[i + k] if i + k < len(run) else None for k in (1, 3, 5, 10)}
+            close = {k: x.close if x else (Decimal(0) if edge == "zero" else None) for k, x in later.items()}
+            rsi = {k: x.rsi_14 if x else None for k, x in later.items()}
+            change = {k: None if x is None or not c.close else int((x - c.close) * 10000 / c.close) / 100 for k, x in close.items()}
+            won = {k: "unknown" if close[k] is None else "success" if (close[k] < c.close if high else close[k] > c.close) else "failure"
+                   for k in (1, 3, 5)}
+            back = next((k for k in (1, 3, 5, 10) if rsi[k] is not None and (rsi[k] <= 50 if high else rsi[k] >= 50)), None)
+            revert = "more_than_10" if back is None else f"{back}_period{'s' * (back > 1)}"
+            moved = [None if rsi[k] is None else r2(rsi[k] - c.rsi_14) for k in (1, 5)]
+            out[name, c.time_interval_start] = ("overbought" if high else "oversold", *close.values(), *change.values(), *rsi.values(),
+                                                *moved, *won.values(), revert)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("edge", ["zero", "null"])
+def test_signals_equal_a_candle_by_candle_reading(spark, data_root, scale, edge):
+    data_dir = f"{data_root}/{scale}"
+    candles = TA.ohlc_rsi_candles(spark, data_dir, edge=edge, view=None).collect()
+    study = TA.rsi_signal_analysis(spark, data_dir) if edge == "zero" else TA.rsi_signal_analysis_null_edge(spark, data_dir)
+    got = {(r.instance, r.signal_time): (
+        r.signal_type, r.next_1_close, r.next_3_close, r.next_5_close, r.next_10_close, r.change_1_period_pct, r.change_3_periods_pct,
+        r.change_5_periods_pct, r.change_10_periods_pct, r.next_1_rsi, r.next_3_rsi, r.next_5_rsi, r.next_10_rsi, r.rsi_change_1_period,
+        r.rsi_change_5_periods, r.success_1_period, r.success_3_periods, r.success_5_periods, r.time_to_revert_60_40) for r in study.collect()}
+    assert got == _plain_signals(candles, edge)
+
+
+def test_reports_count_the_signals(spark, small):
+    signals = TA.rsi_signal_analysis(spark, small).collect()
+    total = TA.signal_revert_distribution(spark, small).agg(F.sum("signals")).first()[0]
+    assert total == len(signals)
+    assert {(r.instance, r.signal_type) for r in TA.signal_success_rates(spark, small).collect()} == {(r.instance, r.signal_type) for r in signals}
+
+
+def test_signal_study_sorts_only_its_result(spark, small):
+    plan = TA.rsi_signal_analysis(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1

@@ -19,11 +19,11 @@ MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 # Plain decimal text, and decimal text in exponent form such as 1.634e+01.
-PLAIN_DECIMAL = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?$"
-EXPONENT_DECIMAL = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?[eE]([+-]?[0-9]{1,6})$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+PLAIN_DECIMAL = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?\z"
+EXPONENT_DECIMAL = r"^([+-]?)(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?[eE]([+-]?[0-9]+)\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # The two text forms of a trade time: 'yyyy-MM-dd HH:mm:ss' and 'yyyy-MM-ddTHH:mm:ss' with optional 'Z'.
-TRADE_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
+TRADE_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}Z?\z"
 
 
 def col_(c: Column | str) -> Column:
@@ -97,6 +97,18 @@ def decimal_text_fits(text: Column | str, precision: int, scale: int) -> Column:
         .otherwise(int_digits <= F.lit(limit))
 
 
+def _bounded_exponent(text: Column) -> Column:
+    """The exponent of decimal text in exponent form, held to what can still matter.
+
+    Past the text's length plus the widest decimal type, every digit is shifted out of the result (a
+    zero stays zero, a small number is cut to zero, a large one does not fit), so a larger exponent
+    changes nothing."""
+    exponent = F.substring_index(F.lower(text), "e", -1)
+    far = F.length(text) + F.lit(80)
+    value = F.coalesce(exponent.try_cast("long"), F.when(exponent.startswith("-"), -far).otherwise(far))
+    return F.greatest(-far, F.least(far, value)).cast("int")
+
+
 def with_truncated_decimals(df: DataFrame, specs: dict[str, tuple[Column | str, int, int]]) -> DataFrame:
     """Add decimal columns cut toward zero from decimal text: ``{out: (text, precision, scale)}``.
 
@@ -118,8 +130,7 @@ def with_truncated_decimals(df: DataFrame, specs: dict[str, tuple[Column | str,
                      (F.col(t).rlike(PLAIN_DECIMAL) & F.col(t).rlike("[0-9]")).alias(plain_form)]
         steps[2] += [F.when(F.col(exp_form), F.substring_index(F.lower(F.col(t)), "e", 1))
                      .otherwise(F.col(t)).alias(mant),
-                     F.when(F.col(exp_form), F.substring_index(F.lower(F.col(t)), "e", -1).try_cast("int"))
-                     .otherwise(F.lit(0)).alias(exp)]
+                     F.when(F.col(exp_form), _bounded_exponent(F.col(t))).otherwise(F.lit(0)).alias(exp)]
         steps[3] += [F.col(mant).startswith("-").alias(neg),
                      F.regexp_replace(F.col(mant), "^[+-]", "").alias(m)]
         steps[4] += [F.substring_index(F.col(m), ".", 1).alias(int_),
@@ -140,7 +151,7 @@ def with_truncated_decimals(df: DataFrame, specs: dict[str, tuple[Column | str,
     finals = []
     for out, (text, precision, scale) in specs.items():
         p = f"_{out}_dec_"
-        valid = (F.col(p + "plain_form") | F.col(p + "exp_form")) & (F.abs(F.col(p + "exp")) <= F.lit(400))
+        valid = F.col(p + "plain_form") | F.col(p + "exp_form")
         whole = F.when(F.col(p + "new_int") == "", F.lit("0")).otherwise(F.col(p + "new_int"))
         cut = F.concat(F.when(F.col(p + "neg"), F.lit("-")).otherwise(F.lit("")), whole, F.lit("."),
                        F.rpad(F.substring(F.col(p + "new_frac"), 1, scale), scale, "0"))

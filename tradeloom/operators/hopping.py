@@ -70,7 +70,7 @@ def hopping_ticks(records: DataFrame, time: str = "record") -> DataFrame:
         t_us = epoch_to_millis(F.col("ts")) * F.lit(1000)
     else:
         raise ValueError("time must be 'record' or 'event'")
-    return parsed.select("instId", t_us.alias("t_us"), "px", "sz", "timestamp", "partition", "offset")
+    return parsed.select("instId", t_us.alias("t_us"), "px", "sz", "timestamp", "topic", "partition", "offset")
 
 
 def _arrival_px() -> Column:
@@ -104,16 +104,19 @@ def hopping_candles(ticks: DataFrame, size_seconds: int, advance_seconds: int) -
     return hopping_from_panes(panes(ticks, advance_seconds), size_seconds, advance_seconds)
 
 
+def merge_panes(parts: DataFrame) -> DataFrame:
+    """One row per (instId, pane) from partial panes of the same width."""
+    return parts.groupBy("instId", "p").agg(
+        F.max("hi").alias("hi"), F.min("lo").alias("lo"), F.min("first").alias("first"),
+        F.max("last").alias("last"), F.sum("vol").cast(VOLUME_TYPE).alias("vol"), F.sum("n").alias("n"))
+
+
 def coarsen_panes(fine: DataFrame, fine_seconds: int, advance_seconds: int) -> DataFrame:
     """Merge panes of ``fine_seconds`` into panes of ``advance_seconds`` (a multiple of it)."""
     factor = advance_seconds // fine_seconds
     if factor == 1:
         return fine
-    p = F.floor(F.col("p") / F.lit(factor)).cast("long")
-    return fine.groupBy("instId", p.alias("p")).agg(
-        F.max("hi").alias("hi"), F.min("lo").alias("lo"), F.min("first").alias("first"),
-        F.max("last").alias("last"), F.sum("vol").cast(VOLUME_TYPE).alias("vol"),
-        F.sum("n").alias("n"))
+    return merge_panes(fine.withColumn("p", F.floor(F.col("p") / F.lit(factor)).cast("long")))
 
 
 def hopping_from_panes(pane_rows: DataFrame, size_seconds: int, advance_seconds: int,

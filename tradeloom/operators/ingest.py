@@ -24,6 +24,7 @@ from tradeloom.functions import (epoch_text_to_date_text, field_or_default, inte
 from tradeloom.sources import RECORD_KEY, TRADE_COLUMNS
 
 TRADE_FIELDS = ["date", "exchange", "tradeId", "instance", "price", "size", "side", "type"]
+TEXT_FIELDS = ["exchange", "instance", "side", "type"]
 EXCHANGE = "OKX"
 TRADE_TYPE = "trade"
 DEFAULT_SIDE = "buy"
@@ -50,19 +51,33 @@ def json_object(value: Column | str) -> Column:
     return F.from_json(value, JSON_OBJECT)
 
 
+def is_whole_json(value: Column | str) -> Column:
+    """True when the text is one JSON value of any shape with nothing after it (null for null)."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(value) if isinstance(value, str) else value,
+                                                   F.lit("]"))) == 1, F.lit(False))
+
+
+def json_kind(variant: Column | str, key: str) -> Column:
+    """The type of an object's field: STRING, BIGINT, DECIMAL(..), DOUBLE, BOOLEAN, ...; VOID for a JSON
+    null and null for an absent field."""
+    return F.schema_of_variant(F.try_variant_get(variant, f"$.{key}", "variant"))
+
+
 # --- Trade messages -> typed trades ----------------------------------------------------------------
 
 def type_trade_messages(records: DataFrame, price_scale: int = 4, size_scale: int = 16) -> DataFrame:
     """Type landed trade messages.  Adds the eight typed trade columns and ``reason``:
 
-    * ``not_json``: the value is not a JSON object (null included);
+    * ``not_json``: the value is not one JSON object (null included);
     * ``missing_field``: one of the eight fields is absent or null (tick-shaped messages land here);
     * ``bad_value``: a time that is not 'yyyy-MM-dd HH:mm:ss' / 'yyyy-MM-ddTHH:mm:ss[Z]', a trade id
-      that is not an integer, or a price or size that is not a decimal number (exponent form allowed)
-      or does not fit;
+      that is not an integer, a price or size that is not a decimal number (exponent form allowed)
+      or does not fit, or an exchange, instance, side or type that is not text;
     * null: accepted.  Price and size are cut toward zero to 4 and 16 places."""
-    fields = records.withColumn("_m", json_object("value")).select(
-        "*", *[F.col("_m")[f].alias(f"_f_{f}") for f in TRADE_FIELDS])
+    fields = (records.withColumn("_m", F.when(is_whole_json("value"), json_object("value")))
+              .withColumn("_v", F.try_parse_json("value")).select(
+        "*", *[F.col("_m")[f].alias(f"_f_{f}") for f in TRADE_FIELDS],
+        *[json_kind("_v", f).alias(f"_k_{f}") for f in TEXT_FIELDS]))
     all_present = F.lit(True)
     for f in TRADE_FIELDS:
         all_present = all_present & F.col(f"_f_{f}").isNotNull()
@@ -74,9 +89,11 @@ def type_trade_messages(records: DataFrame, price_scale: int = 4, size_scale: in
     # The verdict uses text checks only, so filters on it never re-run the decimal parse.
     good = (F.col("_date").isNotNull() & F.col("_trade_id").isNotNull()
             & _decimal_ok("_f_price", 18, price_scale) & _decimal_ok("_f_size", 38, size_scale))
+    for f in TEXT_FIELDS:
+        good = good & (F.col(f"_k_{f}") == "STRING")
     reason = (F.when(F.col("_m").isNull(), F.lit("not_json"))
               .when(~all_present, F.lit("missing_field"))
-              .when(~good, F.lit("bad_value")))
+              .when(~F.coalesce(good, F.lit(False)), F.lit("bad_value")))
     return typed.select(
         *records.columns,
         F.col("_date").alias("date"), F.col("_f_exchange").alias("exchange"),
@@ -112,21 +129,19 @@ def distinct_typed_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_frames(records: DataFrame) -> DataFrame:
     """Parse raw frames.  Adds ``_frame`` (arg, data) and ``_parsed`` (false for text that is not JSON:
-    'pong', cut-off frames, null)."""
+    'pong', cut-off frames, null; true for JSON of any other shape, which then has no data)."""
     frame = F.from_json("value", FRAME_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     out = records.withColumn("_frame", frame)
-    return out.withColumn("_parsed", F.col("_frame").isNotNull() & F.col("_frame._corrupt").isNull())
+    return out.withColumn("_parsed", is_whole_json("value"))
 
 
 def subscribed_trade_elements(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per data element of parsed trades-channel frames whose instrument is subscribed, with
-    its 0-based ``position`` and the element as ``_e`` (map).  Frames without data yield nothing.
-
-    The subscription list is tiny (one row per followed instrument), so it is broadcast."""
+    its 0-based ``position`` and the element as ``_e`` (map).  Frames without data yield nothing."""
     ids = (subscriptions.where(F.col("channel") == TRADES_CHANNEL)
            .select(F.col("inst_id").alias("_sub_inst")).distinct())
     trade_frames = frames.where(F.col("_parsed") & (F.col("_frame.arg.channel") == TRADES_CHANNEL))
-    joined = trade_frames.join(F.broadcast(ids), F.col("_frame.arg.instId") == F.col("_sub_inst"), "left_semi")
+    joined = trade_frames.join(ids, F.col("_frame.arg.instId") == F.col("_sub_inst"), "left_semi")
     return joined.select("*", F.posexplode("_frame.data").alias("position", "_e"))
 
 
@@ -174,7 +189,7 @@ def type_trade_message_rows(messages: DataFrame, price_scale: int = 4, size_scal
                                                "_size": ("size", 38, size_scale)})
     ok = (F.col("date").isNotNull() & F.col("tradeId").isNotNull() & F.col("instance").isNotNull()
           & F.col("side").isNotNull() & _decimal_ok("price", 18, price_scale) & _decimal_ok("size", 38, size_scale))
-    return typed.select("*", parse_trade_date("date").alias("_date"), ok.alias("_ok"))
+    return typed.select("*", parse_trade_date("date").alias("_date"), F.coalesce(ok, F.lit(False)).alias("_ok"))
 
 
 def bad_trade_message(messages: DataFrame) -> Column:

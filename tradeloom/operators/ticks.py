@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeloom.functions import epoch_to_millis, field_or_default, integer_text_to_long, round_to_tick
-from tradeloom.operators.ingest import json_object
+from tradeloom.operators.ingest import is_whole_json, json_kind, json_object
 from tradeloom.sources import RECORD_KEY
 
 CANDLE_MS = 300_000
@@ -28,16 +28,22 @@ SERIES_PAYLOAD = T.StructType([
 
 def parse_ticks(records: DataFrame) -> DataFrame:
     """Records with the tick fields typed: ``ts`` (long), ``exchange``, ``instId``, ``px``, ``sz``
-    (double), ``side``; an absent field or one of another type is null.  Adds ``_m`` (the parsed
+    (double), ``side``; an absent field or one of another JSON type (a number sent as text, say) is null.  Adds ``_m`` (the parsed
     object, null when the value is not a JSON object) and presence flags ``_has_*``."""
-    parsed = records.withColumn("_m", json_object("value"))
+    parsed = (records.withColumn("_m", F.when(is_whole_json("value"), json_object("value")))
+              .withColumn("_v", F.try_parse_json("value")))
     m = F.col("_m")
+
+    def text(key: str) -> F.Column:
+        return F.when(json_kind("_v", key) == "STRING", m[key]).alias(key)
+
+    def number(key: str) -> F.Column:
+        return F.when(json_kind("_v", key).rlike("^(BIGINT|DECIMAL|DOUBLE)"), m[key].try_cast("double")).alias(key)
+
     return parsed.select(
-        "*",
-        integer_text_to_long(m["ts"]).alias("ts"),
-        m["exchange"].alias("exchange"), m["instId"].alias("instId"),
-        m["px"].try_cast("double").alias("px"), m["sz"].try_cast("double").alias("sz"),
-        m["side"].alias("side"),
+        *records.columns, "_m",
+        F.when(json_kind("_v", "ts") == "BIGINT", integer_text_to_long(m["ts"])).alias("ts"),
+        text("exchange"), text("instId"), number("px"), number("sz"), text("side"),
         F.map_contains_key(m, F.lit("ts")).alias("_has_ts"),
         F.map_contains_key(m, F.lit("px")).alias("_has_px"),
         F.map_contains_key(m, F.lit("sz")).alias("_has_sz"))

@@ -3,16 +3,15 @@
 * ``live_tick_candles``: the dashboard's five-minute candles, one stateful aggregation in update mode;
   every micro-batch emits the candles it changed to a changelog, and the candle table is the latest
   revision per key (readable while the stream runs).  Candles are never evicted.
-* ``live_hopping_candles``: hopping candles for any set of presets from one stateful aggregation of
-  one-second panes.  Each micro-batch writes the panes it changed to a pane changelog, then re-runs
-  the pane plan only for the blocks those panes touch (reading their latest panes back) and emits
-  the revised windows.  Pane state is keyed by an event-time window on the record time, so the
-  watermark bounds it by the grace period; older panes live in the pane changelog.
-* ``late_tick_candles``: tumbling candles on the trade time with a grace period; ticks later than
-  the grace are dropped by the watermark.
-
-Records are de-duplicated by (topic, partition, offset) with streaming state, so landed copies
-count once across batches and restarts.
+* ``live_hopping_candles``: hopping candles for any set of presets.  Each micro-batch aggregates its new
+  records into one-second panes, logs them under its batch id, and re-runs the pane plan for the blocks
+  they touch, over all panes logged so far.  There is no state and no watermark: panes of different
+  batches merge on reading, however late a tick is.
+* ``late_tick_candles``: tumbling candles on the trade time that leave out ticks recorded later than a
+  grace period after their candle's end.
+
+Records are de-duplicated by (topic, partition, offset), with streaming state or a ledger of seen
+records, so landed copies count once across batches and restarts.
 """
 
 from __future__ import annotations
@@ -24,22 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.functions import epoch_to_millis
+from tradeloom.functions import utc_day
 from tradeloom.operators import hopping as H
 from tradeloom.operators import ticks as K
 from tradeloom.sources import RECORD_KEY
-from tradeloom.streaming.sinks import latest_revision, read_output, write_batch
+from tradeloom.streaming.sinks import latest_revision, read_output, unseen, write_batch
 
 FINE_PANE_SECONDS = 1
 HOPPING_VALUE_COLUMNS = ["high", "low", "open", "close", "volume"]
-PANE_COLUMNS = ["hi", "lo", "first", "last", "vol", "n"]
 
 
-def dedupe_records(records: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Drop landed copies of a record.  Without a watermark the seen keys are kept for good; with
-    one, copies must arrive within it (copies share their record time)."""
-    if watermark:
-        return records.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """Drop landed copies of a record; the seen keys are kept in state for good."""
     return records.dropDuplicates(RECORD_KEY)
 
 
@@ -50,9 +45,14 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, mod
 
 
 def live_tick_candles(records: DataFrame, root: str, width_ms: int = K.CANDLE_MS,
-                      available_now: bool = True) -> StreamingQuery:
-    """Maintain the dashboard's tumbling candles; changed candles go to ``<root>/changelog``."""
+                      available_now: bool = True, grace_ms: int | None = None) -> StreamingQuery:
+    """Maintain the dashboard's tumbling candles; changed candles go to ``<root>/changelog``.
+
+    With ``grace_ms``, ticks recorded later than that after their candle's end are left out."""
     ticks = K.dashboard_ticks(K.parse_ticks(dedupe_records(records)))
+    if grace_ms is not None:
+        end = F.col("ts") - F.pmod(F.col("ts"), F.lit(width_ms)) + F.lit(width_ms)
+        ticks = ticks.where(F.unix_millis("timestamp") <= end + F.lit(grace_ms))
     candles = K.tick_candles(ticks, width_ms)
     changelog = posixpath.join(root, "changelog")
 
@@ -71,31 +71,29 @@ def candle_table(spark: SparkSession, root: str, keys: Sequence[str] = ("instId"
     return latest_revision(log, list(keys), list(values))
 
 
-def live_hopping_candles(records: DataFrame, root: str, presets: Sequence[str], grace: str = "1 day",
+def live_hopping_candles(records: DataFrame, root: str, presets: Sequence[str],
                          available_now: bool = True) -> StreamingQuery:
-    """Maintain hopping candles for ``presets`` (keys of ``hopping.PRESETS``) from one stream."""
-    ticks = H.hopping_ticks(dedupe_records(records))
-    fine = (ticks.withWatermark("timestamp", grace)
-            .groupBy("instId", F.window("timestamp", f"{FINE_PANE_SECONDS} second").alias("_w"))
-            .agg(F.max("px").alias("hi"), F.min("px").alias("lo"),
-                 F.min(H._arrival_px()).alias("first"), F.max(H._arrival_px()).alias("last"),
-                 F.sum(F.col("sz").cast(H.VOLUME_TYPE)).alias("vol"), F.count(F.lit(1)).alias("n")))
-    fine = fine.select("instId", F.unix_seconds(F.col("_w.start")).alias("p"), *PANE_COLUMNS)
-    pane_log = posixpath.join(root, "panes")
-    changelog = posixpath.join(root, "changelog")
+    """Maintain hopping candles for ``presets`` (keys of ``hopping.PRESETS``) from one stream.
+
+    No tick is too late: a batch adds its own partial panes, and panes merge on reading."""
+    pane_log, changelog, ledger = (posixpath.join(root, x) for x in ("panes", "changelog", "ledger"))
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.withColumn("day", F.floor(F.col("p") / F.lit(86400)).cast("long"))
-        write_batch(changed, pane_log, batch_id, ["day"])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keys = batch.select(*RECORD_KEY, utc_day("timestamp").alias("day")).distinct()
+        fresh = unseen(keys, ledger, batch_id, RECORD_KEY)
+        ticks = H.hopping_ticks(batch).select("*", utc_day("timestamp").alias("day"), F.col("topic")).distinct()
+        ticks = ticks.join(fresh, [*RECORD_KEY, "day"], "left_semi")
+        changed = H.panes(ticks, FINE_PANE_SECONDS).withColumn("day", F.floor(F.col("p") / F.lit(86400)).cast("long"))
         changed.persist()
         try:
+            write_batch(changed, pane_log, batch_id, ["day"])
             # Every preset's blocks are at most a day long, so the panes any revised window needs
-            # lie within a day of a changed pane: read their latest revisions once for all presets.
+            # lie within a day of a changed pane: read and merge them once for all presets.
             days = changed.select(F.explode(F.array(F.col("day") - 1, F.col("day"), F.col("day") + 1))
                                   .alias("day")).distinct()
-            log = read_output(spark, pane_log).join(days, "day", "left_semi")
-            current = latest_revision(log, ["instId", "p"], PANE_COLUMNS).persist()
+            log = read_output(spark, pane_log)
+            current = (changed if log is None else H.merge_panes(log.join(days, "day", "left_semi"))).persist()
             for name in presets:
                 preset = H.PRESETS[name]
                 n, adv = preset.windows_per_tick, preset.advance_seconds
@@ -111,11 +109,13 @@ def live_hopping_candles(records: DataFrame, root: str, presets: Sequence[str],
                 coarse = H.coarsen_panes(relevant, FINE_PANE_SECONDS, adv)
                 windows = H.hopping_from_panes(coarse, preset.size_seconds, adv, groups=groups)
                 write_batch(windows.withColumn("preset", F.lit(name)), changelog, batch_id, ["preset"])
+            write_batch(keys, ledger, batch_id, ["day"])
             current.unpersist()
         finally:
             changed.unpersist()
 
-    return _start(fine, handle, posixpath.join(root, "checkpoint"), available_now)
+    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", posixpath.join(root, "checkpoint"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def hopping_table(spark: SparkSession, root: str) -> DataFrame | None:
@@ -126,24 +126,10 @@ def hopping_table(spark: SparkSession, root: str) -> DataFrame | None:
     return latest_revision(log, ["preset", "instId", "ws"], HOPPING_VALUE_COLUMNS)
 
 
-def late_tick_candles(records: DataFrame, root: str, grace: str = "10 minutes", width: str = "5 minutes",
+def late_tick_candles(records: DataFrame, root: str, grace_ms: int = 600_000, width_ms: int = K.CANDLE_MS,
                       available_now: bool = True) -> StreamingQuery:
-    """Tumbling candles on the trade time (``ts``) where a late tick revises its candle only within
-    ``grace`` of the latest trade time seen; later ticks are dropped and the candle's state is
-    released once the watermark passes its end."""
-    ticks = K.dashboard_ticks(K.parse_ticks(dedupe_records(records)))
-    event = ticks.withColumn("event_time", F.timestamp_millis(epoch_to_millis(F.col("ts"))))
-    candles = (event.withWatermark("event_time", grace)
-               .groupBy("instId", F.window("event_time", width).alias("_w"))
-               .agg(F.min_by("px", K.arrival_order()).alias("open"), F.max("px").alias("high"),
-                    F.min("px").alias("low"), F.max_by("px", K.arrival_order()).alias("close"),
-                    F.sum("sz").alias("volume"))
-               .select("instId", F.unix_millis(F.col("_w.start")).alias("ws"),
-                       "open", "high", "low", "close", "volume"))
-    changelog = posixpath.join(root, "changelog")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changelog, batch_id)
-
-    return _start(candles, handle, posixpath.join(root, "checkpoint"), available_now)
+    """Tumbling candles on the trade time (``ts``) that late ticks revise only within a grace period.
 
+    A tick counts when it was recorded no later than ``grace_ms`` after its candle's end.  The rule looks at
+    the tick alone, so the candles do not depend on how records fall into batches."""
+    return live_tick_candles(records, root, width_ms, available_now, grace_ms)
