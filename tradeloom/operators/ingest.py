@@ -63,6 +63,18 @@ def json_kind(variant: Column | str, key: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(variant, f"$.{key}", "variant"))
 
 
+def with_parsed_object(records: DataFrame) -> DataFrame:
+    """Add ``_m`` (the top level as ``json_object``) and ``_v`` (the same as a variant, which knows JSON types);
+    both are null unless the value is one whole JSON object.
+
+    The parse is the single element of an exploded array: filters on what follows then stay above it, where
+    a plain projection would have them parse the text again for every field they look at."""
+    whole = is_whole_json("value")
+    parsed = F.struct(F.when(whole, json_object("value")).alias("m"), F.when(whole, F.try_parse_json("value")).alias("v"))
+    return records.select("*", F.explode(F.array(parsed)).alias("_parse")).select(
+        *records.columns, F.col("_parse.m").alias("_m"), F.col("_parse.v").alias("_v"))
+
+
 # --- Trade messages -> typed trades ----------------------------------------------------------------
 
 def type_trade_messages(records: DataFrame, price_scale: int = 4, size_scale: int = 16) -> DataFrame:
@@ -74,10 +86,9 @@ def type_trade_messages(records: DataFrame, price_scale: int = 4, size_scale: in
       that is not an integer, a price or size that is not a decimal number (exponent form allowed)
       or does not fit, or an exchange, instance, side or type that is not text;
     * null: accepted.  Price and size are cut toward zero to 4 and 16 places."""
-    fields = (records.withColumn("_m", F.when(is_whole_json("value"), json_object("value")))
-              .withColumn("_v", F.try_parse_json("value")).select(
+    fields = with_parsed_object(records).select(
         "*", *[F.col("_m")[f].alias(f"_f_{f}") for f in TRADE_FIELDS],
-        *[json_kind("_v", f).alias(f"_k_{f}") for f in TEXT_FIELDS]))
+        *[json_kind("_v", f).alias(f"_k_{f}") for f in TEXT_FIELDS])
     all_present = F.lit(True)
     for f in TRADE_FIELDS:
         all_present = all_present & F.col(f"_f_{f}").isNotNull()

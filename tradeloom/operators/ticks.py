@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeloom.functions import epoch_to_millis, field_or_default, integer_text_to_long, round_to_tick
-from tradeloom.operators.ingest import is_whole_json, json_kind, json_object
+from tradeloom.operators.ingest import json_kind, with_parsed_object
 from tradeloom.sources import RECORD_KEY
 
 CANDLE_MS = 300_000
@@ -30,8 +30,7 @@ def parse_ticks(records: DataFrame) -> DataFrame:
     """Records with the tick fields typed: ``ts`` (long), ``exchange``, ``instId``, ``px``, ``sz``
     (double), ``side``; an absent field or one of another JSON type (a number sent as text, say) is null.  Adds ``_m`` (the parsed
     object, null when the value is not a JSON object) and presence flags ``_has_*``."""
-    parsed = (records.withColumn("_m", F.when(is_whole_json("value"), json_object("value")))
-              .withColumn("_v", F.try_parse_json("value")))
+    parsed = with_parsed_object(records)
     m = F.col("_m")
 
     def text(key: str) -> F.Column:
