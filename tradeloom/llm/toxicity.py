@@ -23,7 +23,7 @@ from tradeloom.llm import text_arrays as A
 MAX_LABELLED = 20_000
 MAX_WORDS = 300
 MIN_DOCS = 2
-RIDGE = 0.05
+RIDGE = 0.1
 SWAP_PENALTY = 100.0
 THRESHOLD = 0.7
 
