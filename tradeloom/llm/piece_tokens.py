@@ -25,7 +25,7 @@ from tradeloom.llm import text_arrays as A
 
 BLANK = "▁"
 #: Text whose words are made distinct together.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Symbols from here on are characters that are no piece themselves.
 _LOOSE = 1 << 21
 _NEVER = np.int64(1 << 62)
