@@ -7,6 +7,9 @@ instrument costs one task over its candles (525,600 a year for minute candles).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +96,39 @@ def with_rsi(candles: DataFrame, period: int = RSI_PERIOD, edge: str = "zero",
     return means.withColumn("rsi_14", rsi).drop("_change", "_gain", "_loss", "_avg_gain", "_avg_loss")
 
 
+def with_wilder_rsi(candles: DataFrame, period: int = RSI_PERIOD, time_col: str = "time_interval_start") -> DataFrame:
+    """Add ``rsi_14`` with Wilder's smoothing: plain means of the first ``period`` gains and losses, then each new one
+    enters with weight ``1 / period``.  Earlier candles have none.
+
+    Each average needs the one before, which no window function offers, so an instrument's candles stream through one task
+    in time order; it holds two numbers, however long the series is."""
+    by_time = Window.partitionBy("instance").orderBy(time_col)
+    steps = (candles.withColumn("_change", (F.col("close") - F.lag("close").over(by_time)).cast("double"))
+             .repartition("instance").sortWithinPartitions("instance", time_col))
+    out = steps.withColumn("_gain", F.lit(None).cast("double")).withColumn("_loss", F.lit(None).cast("double"))
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        instance, n, gain, loss = None, 0, 0.0, 0.0
+        for batch in batches:
+            gains, losses = [], []
+            for name, change in zip(batch.column("instance").to_pylist(), batch.column("_change").to_pylist(), strict=True):
+                if change is None or name != instance:
+                    instance, n, gain, loss = name, 0, 0.0, 0.0
+                if change is not None:
+                    n += 1
+                    old = 1 if n <= period else period - 1  # sums until the period is full
+                    gain, loss = old * gain + max(change, 0.0), old * loss + max(-change, 0.0)
+                    if n >= period:
+                        gain, loss = gain / period, loss / period
+                gains.append(gain if n >= period else None)
+                losses.append(loss if n >= period else None)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(gains, pa.float64()), pa.array(losses, pa.float64())], [*batch.schema.names, "_gain", "_loss"])
+
+    rsi = F.when(F.col("_loss") == 0, F.lit(100.0)).otherwise(round_half_even_2(100.0 - 100.0 / (1.0 + F.col("_gain") / F.col("_loss"))))
+    return steps.mapInArrow(smooth, out.schema).withColumn("rsi_14", rsi).drop("_change", "_gain", "_loss")
+
+
 def ohlc_rsi(trades: DataFrame, seconds: int = MINUTE, period: int = RSI_PERIOD,
              edge: str = "zero") -> DataFrame:
     """The candle view: candles per instance and bucket with imbalance and RSI."""

@@ -141,6 +141,24 @@ def return_summary(signals: DataFrame) -> DataFrame:
         *[F.avg(f"change_{_period_name(k)}_pct").alias(f"avg_change_{k}_pct") for k in HORIZONS])
 
 
+def backtest(signals: DataFrame) -> DataFrame:
+    """Trade the signals: buy when oversold, sell at the next overbought signal, one position per instrument at a time.
+
+    Only signals whose type differs from the one before can act, and these alternate, so each purchase is followed by its
+    sale.  ``equity`` multiplies the results of an instrument's closed purchases so far."""
+    by_time = Window.partitionBy("instance").orderBy("signal_time")
+    turns = signals.withColumn("_before", F.lag("signal_type").over(by_time)).where("_before is null or _before <> signal_type")
+    trades = turns.select(
+        "instance", "signal_type", "signal_time", F.col("signal_time").alias("entry_time"), F.col("signal_price").alias("entry_price"),
+        F.lead("signal_time").over(by_time).alias("exit_time"), F.lead("signal_price").over(by_time).alias("exit_price"))
+    paid, got = F.col("entry_price").cast("double"), F.col("exit_price").cast("double")
+    growth = F.when(paid != 0, got / paid)
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    return trades.where("signal_type = 'oversold'").select(
+        "instance", "entry_time", "entry_price", "exit_time", "exit_price", F.when(paid != 0, (got - paid) / paid * 100).alias("return_pct"),
+        F.coalesce(F.product(growth).over(so_far), F.lit(1.0)).alias("equity"))
+
+
 def threshold_sweep(candles: DataFrame, pairs=THRESHOLD_PAIRS, edge: str = "zero") -> DataFrame:
     """Reversal rates for several overbought/oversold threshold pairs in one pass.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeloom.functions import utc_day
+from tradeloom.functions import is_decimal_text, utc_day
 
 OK_STATUS = 200
 INSTRUMENT_TYPES = ("SPOT", "SWAP", "FUTURES", "OPTION")
@@ -59,6 +59,36 @@ def listing_history(responses: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("polls")))
 
 
+def quotes(responses: DataFrame) -> DataFrame:
+    """Last prices by poll: ``inst_type``, ``fetched_at``, ``instId``, ``last``.
+
+    Of polls equal in type and time only the one with the smallest body counts, and of an instrument quoted twice in a body
+    the first numeric quote."""
+    polls = (with_listing(responses).where((F.col("status") == OK_STATUS) & F.col("_data").isNotNull())
+             .groupBy("inst_type", "fetched_at").agg(F.min("body").alias("body")))
+    quoted = with_listing(polls).select("inst_type", "fetched_at", F.posexplode("_data").alias("position", "_e")).select(
+        "inst_type", "fetched_at", "position", F.col("_e")["instId"].alias("instId"),
+        F.when(is_decimal_text(F.col("_e")["last"]), F.col("_e")["last"].try_cast("double")).alias("last"))
+    return (quoted.where("instId is not null and last is not null").groupBy("inst_type", "fetched_at", "instId")
+            .agg(F.min_by("last", "position").alias("last")))
+
+
+def swap_premium(responses: DataFrame) -> DataFrame:
+    """Every swap quote beside its pair's latest spot quote at or before it.
+
+    Both kinds of quotes run through one window per pair, so nothing is joined."""
+    ending = "-SWAP"
+    swap = (F.col("inst_type") == "SWAP") & F.col("instId").endswith(ending)
+    both = quotes(responses).where(swap | (F.col("inst_type") == "SPOT")).withColumn("_swap", swap).withColumn(
+        "pair", F.when(swap, F.expr(f"left(instId, length(instId) - {len(ending)})")).otherwise(F.col("instId")))
+    so_far = Window.partitionBy("pair").orderBy("fetched_at", "_swap").rowsBetween(Window.unboundedPreceding, 0)
+    spot = F.last(F.when(~F.col("_swap"), F.struct("last", "fetched_at")), ignorenulls=True).over(so_far)
+    premium = (F.col("last") - F.col("_spot.last")) / F.col("_spot.last") * 100
+    return both.withColumn("_spot", spot).where("_swap").select(
+        "fetched_at", "instId", "pair", F.col("last").alias("swap_last"), F.col("_spot.last").alias("spot_last"),
+        F.col("_spot.fetched_at").alias("spot_at"), F.when(F.col("_spot.last") != 0, premium).alias("premium_pct"))
+
+
 def poll_status(responses: DataFrame) -> DataFrame:
     """Per instrument type, UTC day and HTTP status: polls, polls with a data array, and listed
     instruments (duplicates counted)."""

@@ -6,6 +6,8 @@ Each job takes ``(spark, data_dir)``; ``data_dir`` holds ``ticker_responses`` an
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import tickers as TK
@@ -16,13 +18,26 @@ from tradeloom.streaming import archives as A
 
 
 def relay_ticker_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful ticker poll bodies, forwarded unchanged; failed polls dropped."""
-    return TK.relay_snapshots(read_table(spark, data_dir, "ticker_responses"))
+    """Successful ticker poll bodies, written unchanged as messages; failed polls dropped."""
+    return _relay(TK.relay_snapshots(read_table(spark, data_dir, "ticker_responses")), "prices")
 
 
 def relay_orderbook_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every well-formed order-book frame (any JSON shape) forwarded whole, once per record."""
-    return TK.relay_frames(distinct_records(read_records(spark, data_dir, "book_records")))
+    """Every well-formed order-book frame (any JSON shape) written whole as a message, once per record."""
+    return _relay(TK.relay_frames(distinct_records(read_records(spark, data_dir, "book_records"))), "orderbook")
+
+
+def _relay(messages: DataFrame, topic: str) -> DataFrame:
+    """Write messages that already are JSON text to a folder named for ``topic``, and return them as stored."""
+    folder = posixpath.join(job_dir(messages.sparkSession, "relays"), topic)
+    messages.write.parquet(folder)
+    return messages.sparkSession.read.parquet(folder)
+
+
+def swap_spot_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each perpetual swap traded above or below its spot pair at every ticker poll."""
+    use_utc(spark)
+    return TK.swap_premium(read_table(spark, data_dir, "ticker_responses"))
 
 
 def instrument_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

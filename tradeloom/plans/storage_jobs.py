@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import utc_day
 from tradeloom.session import job_dir, use_utc
-from tradeloom.sources import TRADE_COLUMNS, read_records, read_trades
+from tradeloom.sources import RECORD_SCHEMA, TRADE_COLUMNS, read_records, read_trades, replace_stored
 
 RECORD_TABLES = ("trade_records", "frame_records", "tick_records", "book_records")
 RETENTION = dt.timedelta(days=7)
@@ -40,19 +40,20 @@ def retained(records: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     return records.where(F.col("timestamp") >= F.lit(as_of - RETENTION))
 
 
-def retain_recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last seven days (before the latest record) of all raw message records, repeats kept."""
-    use_utc(spark)
-    return retained(all_records(spark, data_dir))
+def retain_recent_records(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The last seven days (before the latest record) of all raw message records, repeats kept.
 
+    They replace the day-partitioned stored table ``table``, which then has no partition of an expired day."""
+    use_utc(spark)
+    return rewrite_retained(all_records(spark, data_dir), table or f"records_{uuid.uuid4().hex[:8]}")
 
-def rewrite_retained(records: DataFrame, path: str, as_of: dt.datetime | None = None) -> None:
-    """Write the retained records to a day-partitioned table, replacing the kept days' partitions.
 
-    Expired day partitions are not rewritten; a retention sweep drops them as whole folders."""
-    (retained(records, as_of).withColumn("day", utc_day("timestamp"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+def rewrite_retained(records: DataFrame, table: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Replace the stored table ``table`` by the retained records; without any, it stays as it is."""
+    kept = retained(records, as_of)
+    if kept.isEmpty():
+        return kept
+    return replace_stored(kept.withColumn("day", utc_day("timestamp")), table, ["day"]).select(*RECORD_SCHEMA.names)
 
 
 def _managed_database(spark: SparkSession, name: str) -> str:
@@ -81,13 +82,9 @@ def to_millisecond_time(trades: DataFrame) -> DataFrame:
     return trades.withColumn("date", F.date_trunc("millisecond", F.col("date")))
 
 
-def migrate_trade_timestamps(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def migrate_trade_timestamps(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Re-type trade time as millisecond-precision UTC: write the table to a new location, then
-    point the ``trades`` view at it; returns the migrated table."""
+    let the stored table ``table`` stand for it; returns the migrated table."""
     use_utc(spark)
-    target = posixpath.join(job_dir(spark, "migrate_trade_timestamps", run_id), "trades")
-    to_millisecond_time(read_trades(spark, data_dir)).write.mode("errorifexists").parquet(target)
-    migrated = spark.read.parquet(target).select(*TRADE_COLUMNS)
-    migrated.createOrReplaceTempView("trades")
-    return migrated
+    return replace_stored(to_millisecond_time(read_trades(spark, data_dir)), table or f"trades_{uuid.uuid4().hex[:8]}")
 

@@ -129,6 +129,17 @@ def signal_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.threshold_sweep(C.ohlc_rsi(read_trades(spark, data_dir)))
 
 
+def wilder_rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal study with Wilder-smoothed RSI, to compare with the simple means of the candle view."""
+    use_utc(spark)
+    return S.signal_analysis(C.with_wilder_rsi(C.time_candles(read_trades(spark, data_dir))))
+
+
+def rsi_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying oversold and selling overbought instruments would have earned, purchase by purchase."""
+    return S.backtest(_signals(spark, data_dir))
+
+
 def ohlcv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV candles with side volumes, imbalance and trade count per instrument."""
     use_utc(spark)
