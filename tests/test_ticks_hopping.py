@@ -76,20 +76,81 @@ def test_series_targets_defaults_and_unknowns(spark, small):
         (2, T0, '{"range":{"from":"2025-10-10T00:00:00Z","to":"2025-10-11T00:00:00Z"},"targets":[{"target":"BTC-USDT"}]}'),
         (3, T0, 'not json'),
     ], "request_id bigint, received_at timestamp, payload string")
-    points = K.candle_points(TJ.tick_candles_5m(spark, small))
-    rows = {(r.request_id, r.position): r for r in K.answer_series(K.series_targets(reqs), points).collect()}
+    candles = TJ.tick_candles_5m(spark, small)
+    rows = {(r.request_id, r.position): r for r in K.answer_series(K.series_targets(reqs), candles).collect()}
     assert sorted(rows) == [(1, 0), (1, 1), (1, 2), (2, 0)]
     assert rows[(1, 0)].target == "BTC-USDT" and rows[(1, 0)].datapoints == rows[(1, 2)].datapoints
     assert rows[(1, 1)].datapoints == []
     keys = [list(p)[0] for p in rows[(1, 0)].datapoints]
     assert keys == sorted(keys) and len(keys) > 0
     ranged = {(r.request_id, r.position): r for r in
-              K.answer_series(K.series_targets(reqs), points, honour_range=True).collect()}
+              K.answer_series_in_range(K.series_targets(reqs), candles).collect()}
     lo, hi = 1760054400000, 1760140800000
-    assert all(lo < list(p)[0] <= hi for p in ranged[(2, 0)].datapoints)
+    assert ranged[(2, 0)].datapoints == [p for p in rows[(1, 2)].datapoints if lo < list(p)[0] <= hi] != []
     assert ranged[(1, 0)].datapoints == []
 
 
+@pytest.mark.parametrize("width", [1000, 45_000, 77_777, 300_000, 3_600_000])
+def test_candles_of_any_width(spark, small, width):
+    ticks = K.dashboard_ticks(K.parse_ticks(distinct_records(read_records(spark, small, "tick_records"))))
+    widths = ticks.select("instId").distinct().crossJoin(
+        spark.createDataFrame([(width,), (60_000,)], "width_ms bigint"))
+    got = K.candles_by_width(ticks, widths).where(f"width_ms = {width}").drop("width_ms")
+    assert rows_of(got.select(*K.TICK_CANDLE_COLUMNS)) == rows_of(K.tick_candles(ticks, width))
+
+
+def test_series_width_comes_from_the_request(spark):
+    # Dashboard requests made up for the test.
+    payloads = ['{"intervalMs": 1000, "targets": [{}]}', '{"intervalMs": "1000", "targets": [{}]}',
+                '{"intervalMs": -5, "targets": [{}]}', '{"intervalMs": 1.5, "targets": [{}]}', '{"targets": [{}]}']
+    reqs = spark.createDataFrame([(i, T0, p) for i, p in enumerate(payloads)],
+                                 "request_id bigint, received_at timestamp, payload string")
+    got = {r.request_id: r.width_ms for r in K.series_targets(reqs).collect()}
+    assert got == {0: 1000, 1: 300_000, 2: 300_000, 3: 300_000, 4: 300_000}
+
+
+def test_five_minute_requests_get_the_same_series_by_interval(spark, small):
+    widths = {r.request_id: r.width_ms for r in TJ._series_targets(spark, small).collect()}
+    plain, by_interval = TJ.candle_series(spark, small), TJ.candle_series_by_interval(spark, small)
+    assert plain.count() == by_interval.count()
+    five = [i for i, w in widths.items() if w == 300_000]
+    assert five and rows_of(plain.where(plain.request_id.isin(five))) == \
+        rows_of(by_interval.where(by_interval.request_id.isin(five)))
+
+
+@pytest.mark.parametrize("every", [7, 60, 600])
+def test_revision_counts_equal_counted_windows(spark, every):
+    ticks = H.hopping_ticks(tick_records(spark).distinct())
+    presets = [H.HoppingPreset("a", 60, 1), H.HoppingPreset("b", 120, 10)]
+    expected = {}
+    for p in presets:
+        seen = {}
+        for r in sorted(ticks.collect(), key=lambda r: r.t_us):
+            pane, n = r.t_us // (p.advance_seconds * 1_000_000), p.windows_per_tick
+            for w in range(pane - n + 1, pane + 1):
+                seen.setdefault((r.instId, w), set()).add(r.t_us // (every * 1_000_000))
+        for batches in seen.values():
+            for b in batches:
+                count = expected.setdefault((p.name, b * every), [0, 0])
+                count[0] += 1
+                count[1] += b > min(batches)
+    got = {(r.preset, r.b): [r.emitted, r.revised] for r in H.revision_counts(ticks, every, presets)
+           .selectExpr("preset", "unix_seconds(batch_start) b", "emitted", "revised").collect()}
+    assert got == expected
+
+
+def test_first_emissions_are_the_candles(spark, small):
+    counts = TJ.hopping_candles_live_revisions_count(spark, small).where("preset = '5m'")
+    first = counts.selectExpr("sum(emitted - revised)").first()[0]
+    assert first == TJ.hopping_candles_5m(spark, small).count()
+
+
+def test_hopping_candles_scan_ticks_once(spark, small):
+    spark.catalog.clearCache()
+    plan = TJ.hopping_candles_5m(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_delay_quantiles_rank_error(spark, small):
     q = {r.instId: r for r in TJ.approx_tick_delay_quantiles(spark, small).collect()}
     parsed = K.parse_ticks(distinct_records(read_records(spark, small, "tick_records")))

@@ -10,21 +10,21 @@ whose work is linear in the input plus the output:
    w = bN + i covers the suffix of block b from offset i and the prefix of block b + 1 up to offset
    i - 1.  Every pane row is therefore sent to its own block's group (as a suffix contributor at
    offset i) and to the previous block's group (as a prefix contributor at offset j + 1).
-3. Each group (instrument, block) is filled with one placeholder row per offset 0..N-1, then two
-   running-aggregate window passes (suffix: descending offsets, prefix: ascending offsets, both
-   ``ROWS UNBOUNDED PRECEDING``, which Spark evaluates incrementally) give every window's parts on
-   one row.  No second shuffle is needed to merge them.
+3. Within a group the panes a window covers change only at the offsets where a pane leaves the suffix or joins
+   the prefix.  Two running-aggregate passes over these changes (ascending and descending offsets, both evaluated
+   incrementally) give the values between one change and the next, which are then repeated for every window there.
 
 Groups are keyed by (instrument, block), so one hot instrument still spreads over many tasks, and a
-group holds at most 3N rows.  Volumes are summed as decimals so results do not depend on the
+group holds at most 2N changes.  Volumes are summed as decimals so results do not depend on the
 order in which partial sums meet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeloom.functions import epoch_to_millis
@@ -126,52 +126,67 @@ def hopping_from_panes(pane_rows: DataFrame, size_seconds: int, advance_seconds:
     With ``groups`` (instId, g), only windows starting in those blocks are produced; the panes of
     blocks g and g + 1 must then be present."""
     n = size_seconds // advance_seconds
-    pane = pane_rows.withColumn("b", F.floor(F.col("p") / F.lit(n)).cast("long"))
-    value_cols = ["hi", "lo", "first", "last", "vol", "n"]
-    # kind 1: suffix contributor of its own block; kind 2: prefix contributor of the previous block.
-    own = pane.select("instId", F.col("b").alias("g"), (F.col("p") - F.col("b") * n).alias("i"),
-                      F.lit(1).alias("kind"), *value_cols)
-    nxt = pane.select("instId", (F.col("b") - 1).alias("g"), (F.col("p") - F.col("b") * n + 1).alias("i"),
-                      F.lit(2).alias("kind"), *value_cols)
-    contrib = own.unionByName(nxt).where(F.col("i") < n)
+    values = F.struct("hi", "lo", "first", "last", "vol", "n")
+    block, offset = F.floor(F.col("p") / F.lit(n)).cast("long"), F.pmod(F.col("p"), F.lit(n))
+    # A pane leaves the windows of its own block, and joins those of the block before, after its offset.
+    changes = pane_rows.select("instId", (offset + 1).alias("i"), values.alias("pane"), F.explode(F.array(
+        F.struct(block.alias("g"), F.lit(False).alias("joins")),
+        F.struct((block - 1).alias("g"), F.lit(True).alias("joins")))).alias("c")).select("instId", "c.*", "i", "pane")
     if groups is not None:
-        contrib = contrib.join(groups.select("instId", "g").distinct(), ["instId", "g"], "left_semi")
-    fill = (contrib.select("instId", "g").distinct()
-            .select("instId", "g", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("i"),
-                    F.lit(0).alias("kind"), *[F.lit(None).alias(c) for c in value_cols]))
-    rows = contrib.unionByName(fill)
-    grp = Window.partitionBy("instId", "g")
-    asc = grp.orderBy(F.col("i").asc(), F.col("kind").asc()).rowsBetween(Window.unboundedPreceding, 0)
-    desc = grp.orderBy(F.col("i").desc(), F.col("kind").asc()).rowsBetween(Window.unboundedPreceding, 0)
-
-    def own_(c: str) -> Column:
-        return F.when(F.col("kind") == 1, F.col(c))
-
-    def next_(c: str) -> Column:
-        return F.when(F.col("kind") == 2, F.col(c))
-
-    scanned = rows.select(
-        "instId", "g", "i", "kind",
-        F.max(own_("hi")).over(desc).alias("s_hi"), F.min(own_("lo")).over(desc).alias("s_lo"),
-        F.min(own_("first")).over(desc).alias("s_first"), F.max(own_("last")).over(desc).alias("s_last"),
-        F.sum(own_("vol")).over(desc).alias("s_vol"), F.sum(own_("n")).over(desc).alias("s_n"),
-        F.max(next_("hi")).over(asc).alias("p_hi"), F.min(next_("lo")).over(asc).alias("p_lo"),
-        F.min(next_("first")).over(asc).alias("p_first"), F.max(next_("last")).over(asc).alias("p_last"),
-        F.sum(next_("vol")).over(asc).alias("p_vol"), F.sum(next_("n")).over(asc).alias("p_n"),
-        F.lead("i").over(grp.orderBy(F.col("i").asc(), F.col("kind").asc())).alias("_next_i"))
-    # The last row of each offset (ascending) carries both complete parts.
-    last = scanned.where(F.col("_next_i").isNull() | (F.col("_next_i") != F.col("i")))
-    ticks_in = F.coalesce(F.col("s_n"), F.lit(0)) + F.coalesce(F.col("p_n"), F.lit(0))
-    vol = F.when(F.col("s_vol").isNull() & F.col("p_vol").isNull(), F.lit(None).cast(VOLUME_TYPE)) \
-        .otherwise(F.coalesce(F.col("s_vol"), F.lit(0).cast(VOLUME_TYPE))
-                   + F.coalesce(F.col("p_vol"), F.lit(0).cast(VOLUME_TYPE)))
-    ws_ms = (F.col("g") * n + F.col("i")) * F.lit(advance_seconds * 1000)
-    out = last.where(ticks_in > 0).select(
-        "instId", ws_ms.alias("ws"),
-        F.greatest("s_hi", "p_hi").alias("high"), F.least("s_lo", "p_lo").alias("low"),
-        F.least("s_first", "p_first").alias("first"), F.greatest("s_last", "p_last").alias("last"),
-        vol.cast(VOLUME_TYPE).alias("vol"))
-    return _finish(out)
+        changes = changes.join(groups.select("instId", "g").distinct(), ["instId", "g"], "left_semi")
+    group = Window.partitionBy("instId", "g")
+    ascending = group.orderBy(F.col("i").asc(), F.col("joins").asc())
+    descending = group.orderBy(F.col("i").desc(), F.col("joins").desc())
+    leaving, joining = F.when(~F.col("joins"), F.col("pane")), F.when(F.col("joins"), F.col("pane"))
+    scanned = changes.select(
+        "instId", "g", "i", leaving.alias("leaving"),
+        F.lag("i").over(ascending).alias("before"), F.lead("i", 1, n).over(ascending).alias("next"),
+        _merged(joining, ascending.rowsBetween(Window.unboundedPreceding, 0)).alias("joined"),
+        _merged(leaving, descending.rowsBetween(Window.unboundedPreceding, -1)).alias("staying"))
+    # Windows from this change to the next; the group's first change also stands for the windows before it.
+    spans = F.array(
+        F.struct(F.col("i").alias("start"), F.col("next").alias("end"), F.col("joined").alias("part")),
+        F.struct(F.when(F.col("before").isNull(), F.lit(0)).cast("long").alias("start"), F.col("i").alias("end"),
+                 F.col("leaving").alias("part")))
+    held = scanned.select("instId", "g", "staying", F.explode(spans).alias("s")).where(
+        (F.col("s.start") < F.col("s.end")) & (F.col("staying.n").isNotNull() | F.col("s.part.n").isNotNull()))
+    zero = F.lit(0).cast(VOLUME_TYPE)
+    a, b = F.col("staying"), F.col("s.part")
+    vol = F.when(a["vol"].isNotNull() | b["vol"].isNotNull(), F.coalesce(a["vol"], zero) + F.coalesce(b["vol"], zero))
+    candles = held.select(
+        "instId", "g", F.greatest(a["hi"], b["hi"]).alias("high"), F.least(a["lo"], b["lo"]).alias("low"),
+        F.least(a["first"], b["first"]).alias("first"), F.greatest(a["last"], b["last"]).alias("last"),
+        vol.cast(VOLUME_TYPE).alias("vol"), F.explode(F.sequence("s.start", F.col("s.end") - 1)).alias("i"))
+    return _finish(candles.withColumn("ws", (F.col("g") * n + F.col("i")) * F.lit(advance_seconds * 1000)))
+
+
+def _merged(pane: Column, window: WindowSpec) -> Column:
+    """The panes of a window merged into one; a struct of nulls when there is none."""
+    return F.struct(F.max(pane["hi"]).over(window).alias("hi"), F.min(pane["lo"]).over(window).alias("lo"),
+                    F.min(pane["first"]).over(window).alias("first"), F.max(pane["last"]).over(window).alias("last"),
+                    F.sum(pane["vol"]).over(window).cast(VOLUME_TYPE).alias("vol"), F.sum(pane["n"]).over(window).alias("n"))
+
+
+def revision_counts(ticks: DataFrame, every_seconds: int, presets: Iterable[HoppingPreset] = PRESETS.values()) -> DataFrame:
+    """How many candles a stream triggered every ``every_seconds`` emits and revises, per preset and micro-batch.
+
+    A micro-batch is the ticks recorded in one such interval.  ``emitted`` counts the windows that hold one of its
+    ticks, ``revised`` those that also hold an earlier batch's.  Windows are counted, not built: a pane reaches N
+    windows, less those that the pane before it reaches too, so the distance between panes is enough."""
+    micros = every_seconds * 1_000_000
+    sizes = F.array(*[F.struct(F.lit(p.name).alias("preset"), F.lit(p.windows_per_tick).cast("long").alias("reach"),
+                               F.lit(p.advance_seconds * 1_000_000).alias("width")) for p in presets])
+    key = ["preset", "instId", "batch"]
+    seen = (ticks.select("instId", "t_us", F.floor(F.col("t_us") / F.lit(micros)).alias("batch"), F.explode(sizes).alias("s"))
+            .select("s.preset", "instId", "batch", "s.reach", F.floor(F.col("t_us") / F.col("s.width")).alias("p")).distinct())
+    gap = F.col("p") - F.lag("p").over(Window.partitionBy(*key).orderBy("p"))
+    batches = (seen.withColumn("new", F.least("reach", gap)).groupBy(*key, "reach")
+               .agg(F.sum("new").alias("emitted"), F.min("p").alias("first_p"), F.max("p").alias("last_p")))
+    since = F.col("first_p") - F.lag("last_p").over(Window.partitionBy("preset", "instId").orderBy("batch"))
+    revised = F.greatest(F.lit(0), F.coalesce(F.col("reach") - since, F.lit(0)))
+    return (batches.withColumn("revised", revised).groupBy("preset", "batch")
+            .agg(F.sum("emitted").alias("emitted"), F.sum("revised").alias("revised"))
+            .select("preset", F.timestamp_micros(F.col("batch") * micros).alias("batch_start"), "emitted", "revised"))
 
 
 def hopping_candles_by_expansion(ticks: DataFrame, size_seconds: int, advance_seconds: int) -> DataFrame:

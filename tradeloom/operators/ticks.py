@@ -7,7 +7,7 @@ be absent.  ``ts`` is epoch milliseconds or seconds.  Arrival order is the recor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,10 +33,10 @@ def parse_ticks(records: DataFrame) -> DataFrame:
     parsed = with_parsed_object(records)
     m = F.col("_m")
 
-    def text(key: str) -> F.Column:
+    def text(key: str) -> Column:
         return F.when(json_kind("_v", key) == "STRING", m[key]).alias(key)
 
-    def number(key: str) -> F.Column:
+    def number(key: str) -> Column:
         return F.when(json_kind("_v", key).rlike("^(BIGINT|DECIMAL|DOUBLE)"), m[key].try_cast("double")).alias(key)
 
     return parsed.select(
@@ -70,7 +70,7 @@ def dashboard_ticks(parsed: DataFrame, step: float = PRICE_STEP) -> DataFrame:
         F.when(F.col("_has_sz"), F.col("sz")).otherwise(F.lit(0.0)).alias("sz"))
 
 
-def arrival_order() -> F.Column:
+def arrival_order() -> Column:
     return F.struct("timestamp", "partition", "offset")
 
 
@@ -88,47 +88,91 @@ def tick_candles(ticks: DataFrame, width_ms: int = CANDLE_MS) -> DataFrame:
         F.sum("sz").alias("volume")).select(*TICK_CANDLE_COLUMNS)
 
 
+def candles_by_width(ticks: DataFrame, widths: DataFrame) -> DataFrame:
+    """Tumbling candles of several widths at once: for every row (instId, width_ms) of ``widths``, the rows of
+    ``tick_candles`` with that width.
+
+    Ticks are first merged into panes of a minute, a second or a millisecond, the longest that divides a width, so
+    that only panes and not ticks are repeated for every width asked of an instrument."""
+    width = F.col("width_ms")
+    wanted = widths.select("instId", "width_ms", F.when(width % 60_000 == 0, 60_000).when(width % 1_000 == 0, 1_000)
+                           .otherwise(1).cast("long").alias("pane_ms")).distinct()
+
+    def merged(rows: DataFrame, ms: str, first: Column, last: Column, high: str, low: str, volume: str) -> DataFrame:
+        start = F.col("ts") - F.pmod(F.col("ts"), F.col(ms))
+        return rows.groupBy("instId", ms, start.alias("start")).agg(
+            F.min(first).alias("first"), F.max(last).alias("last"), F.max(high).alias("high"),
+            F.min(low).alias("low"), F.sum(volume).alias("volume")).withColumnRenamed("start", "ts")
+
+    arrival = F.struct("timestamp", "partition", "offset", "px")
+    panes = merged(ticks.join(wanted.select("instId", "pane_ms").distinct(), "instId"), "pane_ms", arrival, arrival, "px", "px", "sz")
+    candles = merged(panes.join(wanted, ["instId", "pane_ms"]), "width_ms", F.col("first"), F.col("last"), "high", "low", "volume")
+    return candles.select("instId", "width_ms", F.col("ts").alias("ws"), F.col("first.px").alias("open"), "high", "low",
+                          F.col("last.px").alias("close"), "volume")
+
+
 def series_targets(requests: DataFrame) -> DataFrame:
     """One row per request and ``targets`` element, in list order: (request_id, position, target,
-    range_from_ms, range_to_ms).  A missing target name means 'BTC-USDT'; names are kept exactly
-    as sent.  Payloads that are not JSON with a targets list give no rows."""
-    parsed = requests.withColumn("_p", F.from_json("payload", SERIES_PAYLOAD))
+    range_from_ms, range_to_ms, width_ms).  A missing target name means 'BTC-USDT'; names are kept exactly
+    as sent.  ``width_ms`` is the payload's ``intervalMs``, or five minutes unless that is a positive integer.
+    Payloads that are not JSON with a targets list give no rows."""
+    parsed = requests.withColumn("_p", F.from_json("payload", SERIES_PAYLOAD)).withColumn("_v", F.try_parse_json("payload"))
     rng = F.col("_p.range")
     iso = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
+    interval = F.when(json_kind("_v", "intervalMs") == "BIGINT", F.try_variant_get("_v", "$.intervalMs", "bigint"))
     return parsed.select(
         "request_id",
         F.unix_millis(F.try_to_timestamp(rng["from"], F.lit(iso))).alias("range_from_ms"),
         F.unix_millis(F.try_to_timestamp(rng["to"], F.lit(iso))).alias("range_to_ms"),
+        F.when(interval > 0, interval).otherwise(F.lit(CANDLE_MS)).cast("long").alias("width_ms"),
         F.posexplode("_p.targets").alias("position", "_t")
     ).select("request_id", "position",
              field_or_default("_t", "target", F.lit(DEFAULT_TARGET)).alias("target"),
-             "range_from_ms", "range_to_ms")
-
-
-def candle_points(candles: DataFrame) -> DataFrame:
-    """Per instrument, its candles oldest first as (ms, [open, high, low, close, volume]) structs.
-
-    Candles are grouped once per instrument, so each requested target joins one row instead of
-    fanning out one row per candle."""
-    ms = F.when(F.col("ws") > F.lit(10**12), F.col("ws")).otherwise(F.col("ws") * F.lit(1000))
-    point = F.struct(ms.alias("ms"), F.array("open", "high", "low", "close", "volume").alias("ohlcv"))
-    return (candles.groupBy("instId")
-            .agg(F.sort_array(F.collect_list(point)).alias("_points")))
-
-
-def answer_series(targets: DataFrame, points: DataFrame, honour_range: bool = False) -> DataFrame:
-    """Each requested target with its datapoints, a list of one-entry maps {ms: [o, h, l, c, v]};
-    empty for unknown names.  With ``honour_range``, only candles with from < ms <= to are kept,
-    and a request without a readable range gets empty datapoints."""
-    joined = targets.join(points, targets["target"] == points["instId"], "left")
-    empty = F.array().cast("array<struct<ms:bigint,ohlcv:array<double>>>")
-    pts = F.coalesce(F.col("_points"), empty)
-    if honour_range:
-        lo, hi = F.col("range_from_ms"), F.col("range_to_ms")
-        pts = F.when(lo.isNotNull() & hi.isNotNull(),
-                     F.filter(pts, lambda p: (p["ms"] > lo) & (p["ms"] <= hi))).otherwise(empty)
-    datapoints = F.transform(pts, lambda p: F.create_map(p["ms"], p["ohlcv"]))
-    return joined.select("request_id", "position", "target", datapoints.alias("datapoints"))
+             "range_from_ms", "range_to_ms", "width_ms")
+
+
+def _with_ms(candles: DataFrame) -> DataFrame:
+    """Candles with their start in milliseconds (``ms``)."""
+    return candles.withColumn("ms", F.when(F.col("ws") > F.lit(10**12), F.col("ws")).otherwise(F.col("ws") * F.lit(1000)))
+
+
+def _points() -> Column:
+    """A group's candles, oldest first, as (ms, [open, high, low, close, volume]) structs."""
+    return F.sort_array(F.collect_list(F.struct("ms", F.array("open", "high", "low", "close", "volume").alias("ohlcv"))))
+
+
+def _answer(targets: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """Each requested target with the ``points`` of its ``keys`` as one-entry maps {ms: [o, h, l, c, v]}; empty if none."""
+    datapoints = F.transform("points", lambda p: F.create_map(p["ms"], p["ohlcv"]))
+    return targets.join(points, keys, "left").select(
+        "request_id", "position", "target",
+        F.coalesce(datapoints, F.array().cast("array<map<bigint,array<double>>>")).alias("datapoints"))
+
+
+def answer_series(targets: DataFrame, candles: DataFrame) -> DataFrame:
+    """Each requested target with all its candles as datapoints; empty for unknown names.
+
+    When ``candles`` have a ``width_ms``, a target gets those of its own width.  Candles are grouped before the join,
+    so a target joins one row instead of fanning out one row per candle."""
+    keys = ["target", "width_ms"] if "width_ms" in candles.columns else ["target"]
+    points = _with_ms(candles).withColumnRenamed("instId", "target").groupBy(*keys).agg(_points().alias("points"))
+    return _answer(targets, points, keys)
+
+
+def answer_series_in_range(targets: DataFrame, candles: DataFrame) -> DataFrame:
+    """As ``answer_series`` with only the candles from < ms <= to; empty without a readable range.
+
+    Each distinct range is answered once.  It meets candles day by day, so neither an instrument's whole history nor
+    all requests for a popular instrument come together in one task."""
+    def day(ms: Column) -> Column:
+        return F.floor(ms / F.lit(86_400_000))
+
+    keys = ["target", "range_from_ms", "range_to_ms"]
+    lo, hi = F.col("range_from_ms"), F.col("range_to_ms")
+    asked = targets.where(lo < hi).select(*keys).distinct().withColumn("day", F.explode(F.sequence(day(lo), day(hi))))
+    dated = _with_ms(candles).withColumnRenamed("instId", "target").withColumn("day", day(F.col("ms")))
+    inside = asked.join(dated, ["target", "day"]).where((F.col("ms") > lo) & (F.col("ms") <= hi))
+    return _answer(targets, inside.groupBy(*keys).agg(_points().alias("points")), keys)
 
 
 def delay_quantiles(parsed: DataFrame, quantiles=(0.5, 0.99, 0.999), accuracy: int = 10_000) -> DataFrame:

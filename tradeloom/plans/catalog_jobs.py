@@ -11,6 +11,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import tickers as TK
+from tradeloom.operators.order_book import order_books
 from tradeloom.session import job_dir, use_utc
 from tradeloom.sources import (TICKER_RESPONSE_SCHEMA, distinct_records, read_records, read_table,
                                stream_records, stream_table)
@@ -27,6 +28,12 @@ def relay_orderbook_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return _relay(TK.relay_frames(distinct_records(read_records(spark, data_dir, "book_records"))), "orderbook")
 
 
+def order_book_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instrument's full order book as it stood after its last archived frame."""
+    use_utc(spark)
+    return order_books(read_records(spark, data_dir, "book_records"))
+
+
 def _relay(messages: DataFrame, topic: str) -> DataFrame:
     """Write messages that already are JSON text to a folder named for ``topic``, and return them as stored."""
     folder = posixpath.join(job_dir(messages.sparkSession, "relays"), topic)
@@ -73,5 +80,3 @@ def archive_orderbook_frames(spark: SparkSession, data_dir: str, run_id: str | N
     root = job_dir(spark, "archive_orderbook_frames", run_id)
     A.archive_frames(stream_records(spark, data_dir, "book_records"), root).awaitTermination()
     return A.read_frame_archive(spark, root)
-
-
