@@ -11,6 +11,7 @@ LONG = "This is a longer paragraph, with commas, that tells the story of the pag
     (f"<div class='sidebar'>{LONG * 9}</div><div id=main><p>{LONG}</p><p>{LONG}</p></div><div class='comments'><p>{LONG * 5}</p></div>", (LONG * 2).strip()),
     (f"<header>Site</header><div><p>{LONG}</p><script>if (a<b) x('</p>')</script><style>p{{}}</style><form><p>{LONG}</p></form></div>", LONG.strip()),
     ("<article><div class=ad>buy</div><ul><li>a<li>b</ul><table><tr><td>1<td>2</table></article>", "a b 1 2"),
+    (f"<div><section><h2>1</h2><p>{LONG}</p><p>{LONG}</p></section><section><h2>2</h2><p>Short.</p></section></div>", f"1 {LONG}{LONG}2 Short."),
     ("<article><p>unclosed <b>tags <i>everywhere", "unclosed tags everywhere"), ("a < b and c > d", "a < b and c > d"),
     ("<article>x<!-- never closed", "x"), ("<p>one</p><script>never closed", "one"),
 ])

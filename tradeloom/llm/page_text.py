@@ -169,7 +169,7 @@ def main_text(page: str | None) -> str:
         least = max(10.0, SIBLING_SHARE * best.points)
         chosen = [e for e in best.parent.parts if isinstance(e, Element) and not e.dropped and (
             e is best or e.points >= least and e.tag in BLOCKS
-            or e.tag in ("p", "h1", "h2", "h3") and e.chars and e.linked < 0.25 * e.chars)]
+            or e.tag in ("p", "section", "h1", "h2", "h3") and e.chars and e.linked < 0.25 * e.chars)]
     out: list[str] = []
     stack: list[str | Element] = list(reversed(chosen))
     while stack:
