@@ -11,10 +11,11 @@ from tradeloom.operators import hopping as H
 from tradeloom.plans import tick_jobs as TJ
 from tradeloom.operators.candles import ohlc_rsi
 from tradeloom.operators.signals import signal_analysis
-from tradeloom.sources import RECORD_SCHEMA, TRADE_SCHEMA, distinct_records, read_records, stream_records
+from tradeloom.sources import RECORD_KEY, RECORD_SCHEMA, TRADE_SCHEMA, distinct_records, read_records, stream_records
 from tradeloom.streaming import archives as A
 from tradeloom.streaming import live_candles as LC
 from tradeloom.streaming import live_signals as LS
+from tradeloom.streaming.sinks import read_output
 from tradeloom.plans import ingest_jobs as IJ
 from tradeloom.plans import stream_jobs as STJ
 
@@ -57,6 +58,11 @@ def test_stream_hopping_equals_batch_with_the_older_half_last(spark, small, scra
         batch = H.hopping_candles(ticks, H.PRESETS[name].size_seconds, H.PRESETS[name].advance_seconds)
         got = streamed.where(F.col("preset") == name).select(*H.HOPPING_COLUMNS)
         assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0, name
+    # The second batch emits the windows that hold one of its own ticks, and no others.
+    records = read_records(spark, landing, "tick_records-0").join(read_records(spark, landing, "tick_records-1"), RECORD_KEY, "left_anti")
+    own = H.hopping_candles(H.hopping_ticks(records.distinct()), 60, 1).count()
+    emitted = read_output(spark, os.path.join(root, "changelog")).where("preset = '1m' and batch_id = 1")
+    assert emitted.count() == own > 0
 
 
 def test_late_ticks_count_only_within_the_grace(spark, scratch):

@@ -123,8 +123,9 @@ def hopping_from_panes(pane_rows: DataFrame, size_seconds: int, advance_seconds:
                        groups: DataFrame | None = None) -> DataFrame:
     """The pane plan over pane aggregates (instId, p, hi, lo, first, last, vol, n).
 
-    With ``groups`` (instId, g), only windows starting in those blocks are produced; the panes of
-    blocks g and g + 1 must then be present."""
+    Windows are produced where a pane has a tick count ``n``; panes whose count is null add their values to these
+    windows but ask for none themselves.  With ``groups`` (instId, g), only windows starting in those blocks are
+    produced; the panes of blocks g and g + 1 must then be present."""
     n = size_seconds // advance_seconds
     values = F.struct("hi", "lo", "first", "last", "vol", "n")
     block, offset = F.floor(F.col("p") / F.lit(n)).cast("long"), F.pmod(F.col("p"), F.lit(n))

@@ -4,8 +4,8 @@
   every micro-batch emits the candles it changed to a changelog, and the candle table is the latest
   revision per key (readable while the stream runs).  Candles are never evicted.
 * ``live_hopping_candles``: hopping candles for any set of presets.  Each micro-batch aggregates its new
-  records into one-second panes, logs them under its batch id, and re-runs the pane plan for the blocks
-  they touch, over all panes logged so far.  There is no state and no watermark: panes of different
+  records into one-second panes, logs them under its batch id, and re-runs the pane plan for the windows
+  that hold one of them, over all panes logged so far.  There is no state and no watermark: panes of different
   batches merge on reading, however late a tick is.
 * ``late_tick_candles``: tumbling candles on the trade time that leave out ticks recorded later than a
   grace period after their candle's end.
@@ -27,7 +27,7 @@ from tradeloom.functions import utc_day
 from tradeloom.operators import hopping as H
 from tradeloom.operators import ticks as K
 from tradeloom.sources import RECORD_KEY
-from tradeloom.streaming.sinks import latest_revision, read_output, unseen, write_batch
+from tradeloom.streaming.sinks import BATCH_COL, latest_revision, read_output, read_output_or_empty, unseen, write_batch
 
 FINE_PANE_SECONDS = 1
 HOPPING_VALUE_COLUMNS = ["high", "low", "open", "close", "volume"]
@@ -92,8 +92,10 @@ def live_hopping_candles(records: DataFrame, root: str, presets: Sequence[str],
             # lie within a day of a changed pane: read and merge them once for all presets.
             days = changed.select(F.explode(F.array(F.col("day") - 1, F.col("day"), F.col("day") + 1))
                                   .alias("day")).distinct()
-            log = read_output(spark, pane_log)
-            current = (changed if log is None else H.merge_panes(log.join(days, "day", "left_semi"))).persist()
+            # Only this batch's panes keep their tick count, so that only windows holding one of them are emitted.
+            new = F.when(F.col(BATCH_COL) == batch_id, F.col("n"))
+            log = read_output_or_empty(spark, pane_log, changed.withColumn(BATCH_COL, F.lit(0)).schema)
+            current = H.merge_panes(log.withColumn("n", new).join(days, "day", "left_semi")).persist()
             for name in presets:
                 preset = H.PRESETS[name]
                 n, adv = preset.windows_per_tick, preset.advance_seconds
