@@ -30,12 +30,13 @@ def imbalance_pct(total_buy: Column, total_sell: Column, volume: Column) -> Colu
 
 
 def ohlcv(trades: DataFrame, bucket: Column, bucket_name: str = "time_interval_start",
-          with_count: bool = False) -> DataFrame:
+          with_count: bool = False, mergeable: bool = False) -> DataFrame:
     """Candles per (instance, bucket): open/close by event time, high/low, volume, side volumes.
 
     Open and close are the prices of the trades with the least and greatest (date, tradeId): trades
     inside one second tie on time, and the trade id breaks the tie.  Repeated rows count each time.
-    Side volumes count sides that are exactly 'buy' or 'sell'; other sides count in volume only."""
+    Side volumes count sides that are exactly 'buy' or 'sell'; other sides count in volume only.
+    ``mergeable`` adds the places of open and close in that order, which ``merge_candles`` needs."""
     order = exact_order_key("date", "tradeId")
     zero = F.lit(0).cast("decimal(38,16)")
     aggs = [
@@ -49,12 +50,25 @@ def ohlcv(trades: DataFrame, bucket: Column, bucket_name: str = "time_interval_s
     ]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("trades"))
+    if mergeable:
+        aggs += [F.min(order).alias("open_at"), F.max(order).alias("close_at")]
     candles = trades.groupBy("instance", bucket.alias(bucket_name)).agg(*aggs)
     return candles.withColumn(
         "buy_vs_sell_percent",
         imbalance_pct(F.col("total_buy"), F.col("total_sell"), F.col("volume")))
 
 
+def merge_candles(parts: DataFrame, bucket_name: str = "time_interval_start") -> DataFrame:
+    """Candles of all trades from mergeable candles of disjoint sets of them."""
+    merged = parts.groupBy("instance", bucket_name).agg(
+        F.min_by("open", "open_at").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "close_at").alias("close"),
+        *[F.sum(c).alias(c) for c in ("volume", "total_buy", "total_sell")])
+    return merged.withColumn(
+        "buy_vs_sell_percent",
+        imbalance_pct(F.col("total_buy"), F.col("total_sell"), F.col("volume")))
+
+
 def time_candles(trades: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Candles on epoch-aligned UTC buckets of ``seconds``."""
     return ohlcv(trades, bucket_start_seconds("date", seconds))
