@@ -19,6 +19,14 @@ def test_main_text(page, text):
     assert P.main_text(page) == text
 
 
+@pytest.mark.parametrize("attributes, text", [
+    ("style='overflow:hidden'", "in out"), ("data-x=\"a hidden class='ad'\"", "in out"), ("href=/hidden/ad", "in out"), ("data-hidden", "in out"),
+    ("hidden", "out"), ("HIDDEN", "out"), ("style=x hidden=''", "out"), ("title='>' aria-hidden = true", "out"), ("hidden=until-found", "in out"),
+])
+def test_only_attribute_names_hide(attributes, text):
+    assert P.main_text(f"<article><div {attributes}>in</div> out</article>") == text
+
+
 def test_links_lose_to_text():
     links = "".join(f"<li><a href=/{i}>A linked headline, number {i}</a></li>" for i in range(50))
     assert P.main_text(f"<div><ul>{links}</ul></div><div><p>{LONG}</p><p>{LONG}</p></div>") == (LONG * 2).strip()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm import text_arrays as A
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
-_NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 #: Elements whose content is no text of the page.
 RAW = frozenset({"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "select", "object"})
@@ -57,13 +57,11 @@ class Element:
 def _unwanted(tag: str, attributes: str, inside: bool) -> bool:
     if tag in OUTSIDE or tag == "header" and not inside:
         return True
-    if "=" not in attributes and "hidden" not in attributes:
-        return False
-    for name, *values in _NAMES.findall(attributes):
+    for name, *values in _ATTRIBUTE.findall(attributes):
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" and value != "until-found" or name == "aria-hidden" and value == "true":
             return True
-        if tag not in ("html", "body", "article", "main") and UNLIKELY & set(re.split(r"[^a-z]+", value)):
+        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and UNLIKELY & set(re.split(r"[^a-z]+", value)):
             return True
     return False
 
