@@ -27,6 +27,21 @@ def test_only_attribute_names_hide(attributes, text):
     assert P.main_text(f"<article><div {attributes}>in</div> out</article>") == text
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<div class='layout has-sidebar'><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div><div class='elementor-widget-text-editor'><p>{LONG}</p></div><div class='elementor-widget-text-editor'><p>{LONG}</p></div></div>", LONG * 2),
+    (f"<div class=widget><article><p>{LONG}</p></article></div><div><p>Outside.</p></div>", LONG),
+    (f"<p>{LONG * 3}</p><div class=sidebar><main><p>{LONG}</p></main></div>", LONG),
+    (f"<h1>Head</h1><div id=sidebar><p>{LONG * 4}</p><div class=comments><p>{LONG * 9}</p></div></div>", "Head " + LONG * 4),
+    (f"<div class=widget><p>{LONG * 2}</p></div><div class=widget><p>{LONG * 2}</p></div>", LONG * 4),
+    # Comments stay out, also as articles and if longer than the text.
+    (f"<article><p>{LONG}</p></article><ol class='comment-list'><li class=comment><article><p>{LONG * 4}</p></article></ol>", LONG),
+    (f"<div><p>{LONG * 2}</p></div><div id='site-comments'><article><p>{LONG}</p></article></div>", LONG * 2),
+])
+def test_marked_elements_keep_the_content(page, text):
+    assert P.main_text(page) == text.strip()
+
+
 def test_links_lose_to_text():
     links = "".join(f"<li><a href=/{i}>A linked headline, number {i}</a></li>" for i in range(50))
     assert P.main_text(f"<div><ul>{links}</ul></div><div><p>{LONG}</p><p>{LONG}</p></div>") == (LONG * 2).strip()

@@ -32,44 +32,101 @@ BLOCKS = frozenset({
     "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"})
 #: An element of the first kind ends an open one of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Words in class, id or role that mark menus, adverts, notices, comments and the like.
+#: Words for menus, adverts, notices, comments and the like.  A class, id or role made of them marks an element.
 UNLIKELY = frozenset({
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "notices", "popup", "promo", "promotion", "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "skip", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget"})
+#: Words that may stand beside those in such a name, as in ``comment-list``; any other word gives it another meaning.
+BESIDE = frozenset({
+    "area", "bar", "block", "bottom", "box", "buttons", "container", "form", "inner", "left", "links", "list", "main", "outer", "panel", "posts",
+    "primary", "right", "secondary", "section", "signup", "site", "slot", "thread", "top", "unit", "wrap", "wrapper"})
+#: A marked element with so many times the text outside marked elements holds the page's content.
+HOLDS_CONTENT = 5
 START = {"article": 25, "main": 25, "div": 5, "section": 5, "blockquote": 3, "td": 3, "pre": 3, "ul": -3, "ol": -3, "dl": -3, "table": 0}
 SIBLING_SHARE = 0.2
 
 
 class Element:
-    """A node of the page's tree; ``parts`` holds text and elements in page order."""
+    """A node of the page's tree; ``parts`` holds text and elements in page order.
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "points", "chars", "linked", "commas")
+    A ``marked`` element is dropped for its names alone."""
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    __slots__ = ("tag", "parent", "parts", "dropped", "marked", "points", "chars", "linked", "commas")
+
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, marked: bool = False):
+        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped or marked, marked and not dropped
         self.parts: list[str | Element] = []
         self.points = float(START.get(tag, 0))
         self.chars = self.linked = self.commas = 0
 
 
-def _unwanted(tag: str, attributes: str, inside: bool) -> bool:
+def _judge(tag: str, attributes: str, inside: bool) -> tuple[bool, bool]:
+    """Whether an element is never part of the main text, and whether its names mark it."""
     if tag in OUTSIDE or tag == "header" and not inside:
-        return True
+        return True, False
+    marked = False
     for name, *values in _ATTRIBUTE.findall(attributes):
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" and value != "until-found" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and UNLIKELY & set(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return True, False
+        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main"):
+            marked = marked or any(map(_is_mark, value.split()))
+    return False, marked
+
+
+def _is_mark(name: str) -> bool:
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & UNLIKELY) and words <= UNLIKELY | BESIDE
+
+
+def _spare_content(root: Element) -> None:
+    """Take back the marked elements that hold the page's content, so that the score decides on them.
+
+    These hold a main element, or the only article and most of the text, or nearly all text.  Links do not count as text.
+    Marked elements inside them are judged next, against what has been taken back by then."""
+    holders, up = [root], [0]
+    text, mains, articles = [0], [0], [0]  # of each holder, without the marked elements inside it
+    stack = [(root, 0, False)]
+    while stack:
+        e, at, linked = stack.pop()
+        if e.marked:
+            holders.append(e)
+            up.append(at)
+            at = len(up) - 1
+            for x in (text, mains, articles):
+                x.append(0)
+        mains[at] += e.tag == "main"
+        articles[at] += e.tag == "article"
+        linked = linked or e.tag == "a"
+        for x in e.parts:
+            if isinstance(x, Element):
+                if x.marked or not x.dropped:
+                    stack.append((x, at, linked))
+            elif not linked:
+                text[at] += len(x.strip())
+    inside: list[list[int]] = [[] for _ in up]
+    all_text, all_mains, all_articles = text[:], mains[:], articles[:]
+    for i in range(len(up) - 1, 0, -1):
+        inside[up[i]].append(i)
+        for x in (all_text, all_mains, all_articles):
+            x[up[i]] += x[i]
+    kept, content, waiting = text[0], mains[0] + articles[0], inside[0]
+    while waiting:
+        times = lambda i: 0 if all_mains[i] else 1 if all_articles[i] == 1 and not content else HOLDS_CONTENT
+        spared = [i for i in waiting if all_text[i] > kept * times(i)]
+        for i in spared:
+            holders[i].dropped = False
+        kept += sum(text[i] for i in spared)
+        content += sum(mains[i] + articles[i] for i in spared)
+        waiting = [j for i in spared for j in inside[i]]
 
 
 def parse(page: str) -> Element:
     """The tree of a page.  Wrong nesting is mended: unknown end tags are ignored, open elements end with their parent."""
     root = node = Element("html", None)
-    at, content = 0, 0
+    at, content, marks = 0, 0, False
     while found := _TOKEN.search(page, at):
         if found.start() > at:
             node.parts.append(page[at:found.start()])
@@ -95,11 +152,14 @@ def parse(page: str) -> Element:
                 node = _leave(node, {"p"}, ("article", "main", "section", "div", "td", "th", "li", "table", "blockquote"))
             node = _leave(node, CLOSES.get(tag, ()), ("ul", "ol", "dl", "table", "select"))
             content += tag in ("article", "main")
-            child = Element(tag, node, _unwanted(tag, found[3], content > 0))
+            child = Element(tag, node, *_judge(tag, found[3], content > 0))
+            marks = marks or child.marked
             node.parts.append(child)
             node = child
     if at < len(page):
         node.parts.append(page[at:])
+    if marks:
+        _spare_content(root)
     return root
 
 
