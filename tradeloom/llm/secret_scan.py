@@ -33,11 +33,20 @@ class Rule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
+# A private key reaches from its BEGIN line to its END line.  Where the END line is missing, it has the lines of key text that
+# follow, after headers such as "Proc-Type: 4,ENCRYPTED"; line ends may be written as \\n, and a few quotes or signs may stand between lines.
+_BETWEEN = r"(?:\\[nr]|[^A-Za-z0-9+/=\\-]){1,9}+"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9 ]*-----"
+    rf"|(?:(?:{_BETWEEN}[A-Za-z-]+: [^\r\n\\]*+)*+(?:{_BETWEEN}[A-Za-z0-9+/=]{{24,}}+)++"
+    rf"(?:{_BETWEEN}[A-Za-z0-9+/=]++(?![\r\n ]*+[^\r\n ]))?+)?+)")
+
 RULES = (
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]+", 0, 32),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", 2, _PRIVATE_KEY, 0, 1),
 )
 
 FINDINGS = "blob binary, rule string, start int, end int"
