@@ -125,10 +125,10 @@ def test_revision_counts_equal_counted_windows(spark, every):
     expected = {}
     for p in presets:
         seen = {}
-        for r in sorted(ticks.collect(), key=lambda r: r.t_us):
-            pane, n = r.t_us // (p.advance_seconds * 1_000_000), p.windows_per_tick
+        for r in sorted(ticks.collect(), key=lambda r: r.t_ms):
+            pane, n = r.t_ms // (p.advance_seconds * 1000), p.windows_per_tick
             for w in range(pane - n + 1, pane + 1):
-                seen.setdefault((r.instId, w), set()).add(r.t_us // (every * 1_000_000))
+                seen.setdefault((r.instId, w), set()).add(r.t_ms // (every * 1000))
         for batches in seen.values():
             for b in batches:
                 count = expected.setdefault((p.name, b * every), [0, 0])

@@ -48,9 +48,11 @@ def truncated_pct_change(new: Column | str, old: Column | str) -> Column:
 
 
 def epoch_to_millis(ts: Column | str) -> Column:
-    """Epoch seconds or milliseconds to milliseconds: values below 10^12 are taken as seconds."""
+    """Epoch seconds or milliseconds to milliseconds: values below 10^12 are taken as seconds.
+
+    Null for seconds so far back that milliseconds would not fit a long."""
     ts = col_(ts)
-    return F.when(ts < F.lit(MILLIS_THRESHOLD), ts * F.lit(1000)).otherwise(ts)
+    return F.when(ts >= F.lit(MILLIS_THRESHOLD), ts).when(ts > F.lit(-2**52), ts * F.lit(1000))
 
 
 def integer_text_to_long(text: Column | str) -> Column:

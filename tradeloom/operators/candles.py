@@ -7,7 +7,7 @@ instrument costs one task over its candles (525,600 a year for minute candles).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -58,12 +58,12 @@ def ohlcv(trades: DataFrame, bucket: Column, bucket_name: str = "time_interval_s
         imbalance_pct(F.col("total_buy"), F.col("total_sell"), F.col("volume")))
 
 
-def merge_candles(parts: DataFrame, bucket_name: str = "time_interval_start") -> DataFrame:
-    """Candles of all trades from mergeable candles of disjoint sets of them."""
+def merge_candles(parts: DataFrame, bucket_name: str = "time_interval_start", extra: Sequence[Column] = ()) -> DataFrame:
+    """Candles of all trades from mergeable candles of disjoint sets of them, with ``extra`` aggregates."""
     merged = parts.groupBy("instance", bucket_name).agg(
         F.min_by("open", "open_at").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
         F.max_by("close", "close_at").alias("close"),
-        *[F.sum(c).alias(c) for c in ("volume", "total_buy", "total_sell")])
+        *[F.sum(c).cast("decimal(38,16)").alias(c) for c in ("volume", "total_buy", "total_sell")], *extra)
     return merged.withColumn(
         "buy_vs_sell_percent",
         imbalance_pct(F.col("total_buy"), F.col("total_sell"), F.col("volume")))

@@ -16,7 +16,7 @@ whose work is linear in the input plus the output:
 
 Groups are keyed by (instrument, block), so one hot instrument still spreads over many tasks, and a
 group holds at most 2N changes.  Volumes are summed as decimals so results do not depend on the
-order in which partial sums meet.
+order in which partial sums meet; only sizes too large for that are summed apart, as doubles.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from tradeloom.operators.ticks import parse_ticks
 
 HOPPING_COLUMNS = ["instId", "ws", "high", "low", "open", "close", "volume"]
 VOLUME_TYPE = "decimal(38,18)"
+#: Sizes from here on are summed as doubles.  A decimal holds the sum of 10^11 smaller ones.
+LARGE_SIZE = 1e9
 
 
 @dataclass(frozen=True)
@@ -58,19 +60,30 @@ PRESETS = {
 
 
 def hopping_ticks(records: DataFrame, time: str = "record") -> DataFrame:
-    """Ticks for hopping candles: JSON-object records with instrument text, placed at ``t_us``
-    (epoch microseconds) by record time (``time="record"``) or by the message's ``ts`` normalised
-    to milliseconds (``time="event"``; ticks without a numeric ts are skipped).  Price and size
+    """Ticks for hopping candles: JSON-object records with instrument text, placed at ``t_ms``
+    (epoch milliseconds) by record time (``time="record"``) or by the message's ``ts`` normalised
+    to milliseconds (``time="event"``; ticks without one are skipped).  Price and size
     that are absent or not numbers are null and skipped by their aggregates."""
     parsed = parse_ticks(records).where(F.col("_m").isNotNull() & F.col("instId").isNotNull())
     if time == "record":
-        t_us = F.unix_micros("timestamp")
+        t_ms = F.unix_millis("timestamp")
     elif time == "event":
-        parsed = parsed.where(F.col("ts").isNotNull())
-        t_us = epoch_to_millis(F.col("ts")) * F.lit(1000)
+        t_ms = epoch_to_millis(F.col("ts"))
     else:
         raise ValueError("time must be 'record' or 'event'")
-    return parsed.select("instId", t_us.alias("t_us"), "px", "sz", "timestamp", "topic", "partition", "offset")
+    return parsed.select("instId", t_ms.alias("t_ms"), "px", "sz", "timestamp", "topic", "partition", "offset").where("t_ms is not null")
+
+
+def _pane(seconds: Column | int) -> Column:
+    """The number of a tick's pane, in whole numbers: times in nanoseconds are too large for a double."""
+    t, width = F.col("t_ms"), (seconds if isinstance(seconds, Column) else F.lit(seconds)) * 1000
+    return F.call_function("div", t - F.pmod(t, width), width)
+
+
+def _volumes() -> list[Column]:
+    """Sums of ordinary and of very large sizes."""
+    large = F.abs("sz") >= LARGE_SIZE
+    return [F.sum(F.when(~large, F.col("sz")).cast(VOLUME_TYPE)).alias("vol"), F.sum(F.when(large, F.col("sz"))).alias("big")]
 
 
 def _arrival_px() -> Column:
@@ -79,21 +92,23 @@ def _arrival_px() -> Column:
 
 
 def panes(ticks: DataFrame, advance_seconds: int) -> DataFrame:
-    """Per (instId, pane): high, low, first/last (arrival, px), decimal volume and tick count."""
-    width = advance_seconds * 1_000_000
-    p = F.floor(F.col("t_us") / F.lit(width)).cast("long")
-    return ticks.groupBy("instId", p.alias("p")).agg(
+    """Per (instId, pane): high, low, first/last (arrival, px), volume and tick count."""
+    return ticks.groupBy("instId", _pane(advance_seconds).alias("p")).agg(
         F.max("px").alias("hi"), F.min("px").alias("lo"),
         F.min(_arrival_px()).alias("first"), F.max(_arrival_px()).alias("last"),
-        F.sum(F.col("sz").cast(VOLUME_TYPE)).alias("vol"),
-        F.count(F.lit(1)).alias("n"))
+        *_volumes(), F.count(F.lit(1)).alias("n"))
 
 
 def _finish(df: DataFrame) -> DataFrame:
     return df.select(
         "instId", "ws", "high", "low",
         F.col("first.px").alias("open"), F.col("last.px").alias("close"),
-        F.col("vol").cast("double").alias("volume"))
+        _sum(F.col("vol").cast("double"), F.col("big")).alias("volume"))
+
+
+def _sum(a: Column, b: Column) -> Column:
+    """The sum of two values that may be missing; null if both are."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
 def hopping_candles(ticks: DataFrame, size_seconds: int, advance_seconds: int) -> DataFrame:
@@ -108,7 +123,7 @@ def merge_panes(parts: DataFrame) -> DataFrame:
     """One row per (instId, pane) from partial panes of the same width."""
     return parts.groupBy("instId", "p").agg(
         F.max("hi").alias("hi"), F.min("lo").alias("lo"), F.min("first").alias("first"),
-        F.max("last").alias("last"), F.sum("vol").cast(VOLUME_TYPE).alias("vol"), F.sum("n").alias("n"))
+        F.max("last").alias("last"), F.sum("vol").cast(VOLUME_TYPE).alias("vol"), F.sum("big").alias("big"), F.sum("n").alias("n"))
 
 
 def coarsen_panes(fine: DataFrame, fine_seconds: int, advance_seconds: int) -> DataFrame:
@@ -121,13 +136,13 @@ def coarsen_panes(fine: DataFrame, fine_seconds: int, advance_seconds: int) -> D
 
 def hopping_from_panes(pane_rows: DataFrame, size_seconds: int, advance_seconds: int,
                        groups: DataFrame | None = None) -> DataFrame:
-    """The pane plan over pane aggregates (instId, p, hi, lo, first, last, vol, n).
+    """The pane plan over pane aggregates (instId, p, hi, lo, first, last, vol, big, n).
 
     Windows are produced where a pane has a tick count ``n``; panes whose count is null add their values to these
     windows but ask for none themselves.  With ``groups`` (instId, g), only windows starting in those blocks are
     produced; the panes of blocks g and g + 1 must then be present."""
     n = size_seconds // advance_seconds
-    values = F.struct("hi", "lo", "first", "last", "vol", "n")
+    values = F.struct("hi", "lo", "first", "last", "vol", "big", "n")
     block, offset = F.floor(F.col("p") / F.lit(n)).cast("long"), F.pmod(F.col("p"), F.lit(n))
     # A pane leaves the windows of its own block, and joins those of the block before, after its offset.
     changes = pane_rows.select("instId", (offset + 1).alias("i"), values.alias("pane"), F.explode(F.array(
@@ -151,13 +166,11 @@ def hopping_from_panes(pane_rows: DataFrame, size_seconds: int, advance_seconds:
                  F.col("leaving").alias("part")))
     held = scanned.select("instId", "g", "staying", F.explode(spans).alias("s")).where(
         (F.col("s.start") < F.col("s.end")) & (F.col("staying.n").isNotNull() | F.col("s.part.n").isNotNull()))
-    zero = F.lit(0).cast(VOLUME_TYPE)
     a, b = F.col("staying"), F.col("s.part")
-    vol = F.when(a["vol"].isNotNull() | b["vol"].isNotNull(), F.coalesce(a["vol"], zero) + F.coalesce(b["vol"], zero))
     candles = held.select(
         "instId", "g", F.greatest(a["hi"], b["hi"]).alias("high"), F.least(a["lo"], b["lo"]).alias("low"),
         F.least(a["first"], b["first"]).alias("first"), F.greatest(a["last"], b["last"]).alias("last"),
-        vol.cast(VOLUME_TYPE).alias("vol"), F.explode(F.sequence("s.start", F.col("s.end") - 1)).alias("i"))
+        _sum(a["vol"], b["vol"]).cast(VOLUME_TYPE).alias("vol"), _sum(a["big"], b["big"]).alias("big"), F.explode(F.sequence("s.start", F.col("s.end") - 1)).alias("i"))
     return _finish(candles.withColumn("ws", (F.col("g") * n + F.col("i")) * F.lit(advance_seconds * 1000)))
 
 
@@ -165,7 +178,7 @@ def _merged(pane: Column, window: WindowSpec) -> Column:
     """The panes of a window merged into one; a struct of nulls when there is none."""
     return F.struct(F.max(pane["hi"]).over(window).alias("hi"), F.min(pane["lo"]).over(window).alias("lo"),
                     F.min(pane["first"]).over(window).alias("first"), F.max(pane["last"]).over(window).alias("last"),
-                    F.sum(pane["vol"]).over(window).cast(VOLUME_TYPE).alias("vol"), F.sum(pane["n"]).over(window).alias("n"))
+                    F.sum(pane["vol"]).over(window).cast(VOLUME_TYPE).alias("vol"), F.sum(pane["big"]).over(window).alias("big"), F.sum(pane["n"]).over(window).alias("n"))
 
 
 def revision_counts(ticks: DataFrame, every_seconds: int, presets: Iterable[HoppingPreset] = PRESETS.values()) -> DataFrame:
@@ -174,12 +187,11 @@ def revision_counts(ticks: DataFrame, every_seconds: int, presets: Iterable[Hopp
     A micro-batch is the ticks recorded in one such interval.  ``emitted`` counts the windows that hold one of its
     ticks, ``revised`` those that also hold an earlier batch's.  Windows are counted, not built: a pane reaches N
     windows, less those that the pane before it reaches too, so the distance between panes is enough."""
-    micros = every_seconds * 1_000_000
     sizes = F.array(*[F.struct(F.lit(p.name).alias("preset"), F.lit(p.windows_per_tick).cast("long").alias("reach"),
-                               F.lit(p.advance_seconds * 1_000_000).alias("width")) for p in presets])
+                               F.lit(p.advance_seconds).cast("long").alias("advance")) for p in presets])
     key = ["preset", "instId", "batch"]
-    seen = (ticks.select("instId", "t_us", F.floor(F.col("t_us") / F.lit(micros)).alias("batch"), F.explode(sizes).alias("s"))
-            .select("s.preset", "instId", "batch", "s.reach", F.floor(F.col("t_us") / F.col("s.width")).alias("p")).distinct())
+    seen = (ticks.select("instId", "t_ms", _pane(every_seconds).alias("batch"), F.explode(sizes).alias("s"))
+            .select("s.preset", "instId", "batch", "s.reach", _pane(F.col("s.advance")).alias("p")).distinct())
     gap = F.col("p") - F.lag("p").over(Window.partitionBy(*key).orderBy("p"))
     batches = (seen.withColumn("new", F.least("reach", gap)).groupBy(*key, "reach")
                .agg(F.sum("new").alias("emitted"), F.min("p").alias("first_p"), F.max("p").alias("last_p")))
@@ -187,7 +199,7 @@ def revision_counts(ticks: DataFrame, every_seconds: int, presets: Iterable[Hopp
     revised = F.greatest(F.lit(0), F.coalesce(F.col("reach") - since, F.lit(0)))
     return (batches.withColumn("revised", revised).groupBy("preset", "batch")
             .agg(F.sum("emitted").alias("emitted"), F.sum("revised").alias("revised"))
-            .select("preset", F.timestamp_micros(F.col("batch") * micros).alias("batch_start"), "emitted", "revised"))
+            .select("preset", F.timestamp_seconds(F.col("batch") * every_seconds).alias("batch_start"), "emitted", "revised"))
 
 
 def hopping_candles_by_expansion(ticks: DataFrame, size_seconds: int, advance_seconds: int) -> DataFrame:
@@ -195,11 +207,10 @@ def hopping_candles_by_expansion(ticks: DataFrame, size_seconds: int, advance_se
 
     Kept as the plain statement of the result: it checks the pane plan and suits small N."""
     n = size_seconds // advance_seconds
-    width = advance_seconds * 1_000_000
-    p = F.floor(F.col("t_us") / F.lit(width)).cast("long")
+    p = _pane(advance_seconds)
     expanded = ticks.select("*", F.explode(F.sequence(p - F.lit(n - 1), p)).alias("w"))
     out = expanded.groupBy("instId", (F.col("w") * F.lit(advance_seconds * 1000)).alias("ws")).agg(
         F.max("px").alias("high"), F.min("px").alias("low"),
         F.min(_arrival_px()).alias("first"), F.max(_arrival_px()).alias("last"),
-        F.sum(F.col("sz").cast(VOLUME_TYPE)).alias("vol"))
+        *_volumes())
     return _finish(out)

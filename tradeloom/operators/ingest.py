@@ -52,9 +52,16 @@ def json_object(value: Column | str) -> Column:
 
 
 def is_whole_json(value: Column | str) -> Column:
-    """True when the text is one JSON value of any shape with nothing after it (null for null)."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(value) if isinstance(value, str) else value,
-                                                   F.lit("]"))) == 1, F.lit(False))
+    """True when the text is one JSON value of any shape with nothing after it, else false.
+
+    The parser stops at the end of a value, whatever follows.  So the text is put into a list, which must hold one value, and
+    into an object: what follows a value would have to fit both.  Text in single quotes, which these functions also take, is
+    left to the stricter variant parser."""
+    text = F.col(value) if isinstance(value, str) else value
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    quoted = ~F.contains(text, F.lit("'")) | F.try_parse_json(text).isNotNull()
+    return F.coalesce(one & alone & quoted, F.lit(False))
 
 
 def json_kind(variant: Column | str, key: str) -> Column:

@@ -11,26 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeloom.functions import is_decimal_text, utc_day
+from tradeloom.operators.ingest import is_whole_json
 
 OK_STATUS = 200
 INSTRUMENT_TYPES = ("SPOT", "SWAP", "FUTURES", "OPTION")
 TICKER_BODY = T.StructType([T.StructField("data", T.ArrayType(T.MapType(T.StringType(), T.StringType())))])
 
 
-def parses_as_json(text: str) -> F.Column:
-    """True when the text is JSON of any shape (object, array or scalar)."""
-    return F.try_parse_json(F.col(text)).isNotNull()
-
-
 def with_listing(responses: DataFrame) -> DataFrame:
     """Adds ``_data``: the body's data array (elements as maps), null unless the body is JSON with
     a data array."""
-    return responses.withColumn("_data", F.from_json("body", TICKER_BODY)["data"])
+    return responses.withColumn("_data", F.when(is_whole_json("body"), F.from_json("body", TICKER_BODY)["data"]))
 
 
 def relay_snapshots(responses: DataFrame) -> DataFrame:
     """Successful polls (status 200, body is JSON), bodies unchanged; failed polls are dropped."""
-    return responses.where((F.col("status") == OK_STATUS) & parses_as_json("body")) \
+    return responses.where((F.col("status") == OK_STATUS) & is_whole_json("body")) \
         .select("fetched_at", "inst_type", "body")
 
 
@@ -103,4 +99,4 @@ def poll_status(responses: DataFrame) -> DataFrame:
 
 def relay_frames(records: DataFrame) -> DataFrame:
     """Order-book records whose value is JSON of any shape, forwarded whole."""
-    return records.where(parses_as_json("value"))
+    return records.where(is_whole_json("value"))

@@ -67,7 +67,7 @@ def dashboard_ticks(parsed: DataFrame, step: float = PRICE_STEP) -> DataFrame:
         *RECORD_KEY, "timestamp", "instId",
         epoch_to_millis(ts).alias("ts"),
         round_to_tick(F.when(F.col("_has_px"), F.col("px")).otherwise(F.lit(0.0)), step).alias("px"),
-        F.when(F.col("_has_sz"), F.col("sz")).otherwise(F.lit(0.0)).alias("sz"))
+        F.when(F.col("_has_sz"), F.col("sz")).otherwise(F.lit(0.0)).alias("sz")).where(F.col("ts").isNotNull())
 
 
 def arrival_order() -> Column:
@@ -88,6 +88,20 @@ def tick_candles(ticks: DataFrame, width_ms: int = CANDLE_MS) -> DataFrame:
         F.sum("sz").alias("volume")).select(*TICK_CANDLE_COLUMNS)
 
 
+def partial_tick_candles(ticks: DataFrame, width_ms: int = CANDLE_MS) -> DataFrame:
+    """Tumbling candles of some ticks that ``merge_tick_candles`` can join with those of others."""
+    ws, arrival = F.col("ts") - F.pmod(F.col("ts"), F.lit(width_ms)), F.struct("timestamp", "partition", "offset", "px")
+    return ticks.groupBy("instId", ws.alias("ws")).agg(
+        F.min(arrival).alias("first"), F.max(arrival).alias("last"), F.max("px").alias("high"), F.min("px").alias("low"), F.sum("sz").alias("volume"))
+
+
+def merge_tick_candles(parts: DataFrame) -> DataFrame:
+    """One row per candle, still mergeable, with ``open`` and ``close``."""
+    merged = parts.groupBy("instId", "ws").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"),
+                                               F.min("low").alias("low"), F.sum("volume").alias("volume"))
+    return merged.select("*", F.col("first.px").alias("open"), F.col("last.px").alias("close"))
+
+
 def candles_by_width(ticks: DataFrame, widths: DataFrame) -> DataFrame:
     """Tumbling candles of several widths at once: for every row (instId, width_ms) of ``widths``, the rows of
     ``tick_candles`` with that width.
@@ -183,7 +197,7 @@ def delay_quantiles(parsed: DataFrame, quantiles=(0.5, 0.99, 0.999), accuracy: i
     ticks = parsed.where(F.col("_m").isNotNull() & F.col("instId").isNotNull() & F.col("ts").isNotNull())
     delay = (F.unix_millis("timestamp") - epoch_to_millis(F.col("ts"))).alias("delay")
     q = F.percentile_approx("delay", list(quantiles), accuracy)
-    out = ticks.select("instId", delay).groupBy("instId").agg(
+    out = ticks.select("instId", delay).where("delay is not null").groupBy("instId").agg(
         F.count(F.lit(1)).alias("ticks"), q.alias("_q"), F.max("delay").alias("max_ms"))
     names = ["p50_ms", "p99_ms", "p999_ms"]
     return out.select("instId", "ticks", *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(names)],

@@ -1,8 +1,8 @@
 """Live candle streams over the tick topic.
 
-* ``live_tick_candles``: the dashboard's five-minute candles, one stateful aggregation in update mode;
-  every micro-batch emits the candles it changed to a changelog, and the candle table is the latest
-  revision per key (readable while the stream runs).  Candles are never evicted.
+* ``live_tick_candles``: the dashboard's five-minute candles.  Every micro-batch merges its ticks into the candles
+  they belong to and logs those; the candle table is the latest revision per key (readable while the stream
+  runs).  Candles are never closed.
 * ``live_hopping_candles``: hopping candles for any set of presets.  Each micro-batch aggregates its new
   records into one-second panes, logs them under its batch id, and re-runs the pane plan for the windows
   that hold one of them, over all panes logged so far.  There is no state and no watermark: panes of different
@@ -10,8 +10,7 @@
 * ``late_tick_candles``: tumbling candles on the trade time that leave out ticks recorded later than a
   grace period after their candle's end.
 
-Records are de-duplicated by (topic, partition, offset), with streaming state or a ledger of seen
-records, so landed copies count once across batches and restarts.
+Landed copies of a record count once, across batches and restarts: the offsets seen so far are kept as ranges.
 """
 
 from __future__ import annotations
@@ -19,28 +18,21 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.functions import utc_day
 from tradeloom.operators import hopping as H
 from tradeloom.operators import ticks as K
-from tradeloom.sources import RECORD_KEY
-from tradeloom.streaming.sinks import BATCH_COL, latest_revision, read_output, read_output_or_empty, unseen, write_batch
+from tradeloom.streaming.seen_records import SeenRecords
+from tradeloom.streaming.sinks import BATCH_COL, latest_revision, read_output, read_output_or_empty, write_batch
 
 FINE_PANE_SECONDS = 1
 HOPPING_VALUE_COLUMNS = ["high", "low", "open", "close", "volume"]
 
 
-def dedupe_records(records: DataFrame) -> DataFrame:
-    """Drop landed copies of a record; the seen keys are kept in state for good."""
-    return records.dropDuplicates(RECORD_KEY)
-
-
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
-    writer = (stream.writeStream.outputMode(mode).foreachBatch(handler)
-              .option("checkpointLocation", checkpoint))
+def _start(records: DataFrame, handler, root: str, available_now: bool) -> StreamingQuery:
+    writer = records.writeStream.foreachBatch(handler).option("checkpointLocation", posixpath.join(root, "checkpoint"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -49,17 +41,31 @@ def live_tick_candles(records: DataFrame, root: str, width_ms: int = K.CANDLE_MS
     """Maintain the dashboard's tumbling candles; changed candles go to ``<root>/changelog``.
 
     With ``grace_ms``, ticks recorded later than that after their candle's end are left out."""
-    ticks = K.dashboard_ticks(K.parse_ticks(dedupe_records(records)))
-    if grace_ms is not None:
-        end = F.col("ts") - F.pmod(F.col("ts"), F.lit(width_ms)) + F.lit(width_ms)
-        ticks = ticks.where(F.unix_millis("timestamp") <= end + F.lit(grace_ms))
-    candles = K.tick_candles(ticks, width_ms)
-    changelog = posixpath.join(root, "changelog")
+    changelog, seen = posixpath.join(root, "changelog"), SeenRecords(posixpath.join(root, "seen"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changelog, batch_id)
+        ticks = K.dashboard_ticks(K.parse_ticks(seen.fresh(batch.distinct(), batch_id)))
+        if grace_ms is not None:
+            end = F.col("ts") - F.pmod(F.col("ts"), F.lit(width_ms)) + F.lit(width_ms)
+            ticks = ticks.where(F.unix_millis("timestamp") - F.lit(grace_ms) <= end)
+        changed = K.partial_tick_candles(ticks, width_ms).withColumn("day", _day("ws")).persist()
+        try:
+            days = [r.day for r in changed.select("day").distinct().collect()]
+            log = read_output(batch.sparkSession, changelog)
+            parts = changed.drop("day")
+            if log is not None:
+                earlier = log.where(F.col("day").isin(days) & (F.col(BATCH_COL) < batch_id)).join(changed, ["instId", "ws", "day"], "left_semi")
+                parts = parts.unionByName(latest_revision(earlier, ["instId", "ws"], [c for c in parts.columns if c not in ("instId", "ws")]))
+            write_batch(K.merge_tick_candles(parts).withColumn("day", _day("ws")), changelog, batch_id, ["day"])
+        finally:
+            changed.unpersist()
+
+    return _start(records, handle, root, available_now)
 
-    return _start(candles, handle, posixpath.join(root, "checkpoint"), available_now)
+
+def _day(ms: str) -> Column:
+    """Days since the epoch, of milliseconds."""
+    return F.call_function("div", F.col(ms) - F.pmod(F.col(ms), F.lit(86_400_000)), F.lit(86_400_000))
 
 
 def candle_table(spark: SparkSession, root: str, keys: Sequence[str] = ("instId", "ws"),
@@ -76,14 +82,12 @@ def live_hopping_candles(records: DataFrame, root: str, presets: Sequence[str],
     """Maintain hopping candles for ``presets`` (keys of ``hopping.PRESETS``) from one stream.
 
     No tick is too late: a batch adds its own partial panes, and panes merge on reading."""
-    pane_log, changelog, ledger = (posixpath.join(root, x) for x in ("panes", "changelog", "ledger"))
+    pane_log, changelog = (posixpath.join(root, x) for x in ("panes", "changelog"))
+    seen = SeenRecords(posixpath.join(root, "seen"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keys = batch.select(*RECORD_KEY, utc_day("timestamp").alias("day")).distinct()
-        fresh = unseen(keys, ledger, batch_id, RECORD_KEY)
-        ticks = H.hopping_ticks(batch).select("*", utc_day("timestamp").alias("day"), F.col("topic")).distinct()
-        ticks = ticks.join(fresh, [*RECORD_KEY, "day"], "left_semi")
+        ticks = H.hopping_ticks(seen.fresh(batch, batch_id)).distinct()
         changed = H.panes(ticks, FINE_PANE_SECONDS).withColumn("day", F.floor(F.col("p") / F.lit(86400)).cast("long"))
         changed.persist()
         try:
@@ -111,13 +115,11 @@ def live_hopping_candles(records: DataFrame, root: str, presets: Sequence[str],
                 coarse = H.coarsen_panes(relevant, FINE_PANE_SECONDS, adv)
                 windows = H.hopping_from_panes(coarse, preset.size_seconds, adv, groups=groups)
                 write_batch(windows.withColumn("preset", F.lit(name)), changelog, batch_id, ["preset"])
-            write_batch(keys, ledger, batch_id, ["day"])
             current.unpersist()
         finally:
             changed.unpersist()
 
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", posixpath.join(root, "checkpoint"))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(records, handle, root, available_now)
 
 
 def hopping_table(spark: SparkSession, root: str) -> DataFrame | None:
