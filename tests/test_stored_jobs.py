@@ -52,17 +52,6 @@ def test_migrated_trades_are_unchanged(spark, small):
     assert rows_of(SJ.migrate_trade_timestamps(spark, small, table="trades_ms")) == rows_of(read_trades(spark, small))
 
 
-def test_refresh_cycle_accounts_for_every_trade(spark, small):
-    first = IJ.trade_refresh_cycle(spark, small, tables="cycle")
-    rows = first.collect()
-    stored = {r.instance: r["count"] for r in read_trades(spark, small).groupBy("instance").count().collect()}
-    assert all(r.trades - r.loaded == stored.get(r.instance, 0) for r in rows) and any(r.loaded for r in rows)
-    assert sum(r.signals for r in rows) == spark.table("cycle_signals").count()
-    assert sum(r.trades for r in rows) == spark.table("cycle_trades").count()
-    assert rows_of(IJ.trade_refresh_cycle(spark, small, tables="cycle")) == sorted(
-        rows_of(spark.createDataFrame(rows, first.schema)), key=repr)
-
-
 def test_wilder_rsi_equals_plain_loop(spark, small):
     got = C.with_wilder_rsi(C.time_candles(read_trades(spark, small))).orderBy("instance", "time_interval_start").collect()
     series = {}

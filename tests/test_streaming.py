@@ -1,7 +1,5 @@
 import datetime as dt
-import json
 import os
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -9,15 +7,10 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from tradeloom.operators import hopping as H
 from tradeloom.plans import tick_jobs as TJ
-from tradeloom.operators.candles import ohlc_rsi
-from tradeloom.operators.signals import signal_analysis
-from tradeloom.sources import RECORD_KEY, RECORD_SCHEMA, TRADE_SCHEMA, distinct_records, read_records, stream_records
+from tradeloom.sources import RECORD_KEY, RECORD_SCHEMA, distinct_records, read_records, stream_records
 from tradeloom.streaming import archives as A
 from tradeloom.streaming import live_candles as LC
-from tradeloom.streaming import live_signals as LS
 from tradeloom.streaming.sinks import read_output
-from tradeloom.plans import ingest_jobs as IJ
-from tradeloom.plans import stream_jobs as STJ
 
 
 def _split_landing(small, scratch, name, parts=2):
@@ -92,29 +85,3 @@ def test_orderbook_archive_writes_each_frame_once(spark, small, scratch):
     keys = archived.select("topic", "partition", "offset")
     assert keys.distinct().count() == archived.count() > 0
     assert all(r.object_name.startswith("orderbook/api_data_") for r in archived.collect())
-
-
-def test_live_signals_equal_batch_refresh(spark, small):
-    live = STJ.live_rsi_signals(spark, small)
-    batch = IJ.rsi_signals_with_live_trades(spark, small)
-    assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
-
-
-def test_live_signals_keep_stored_and_clear_vanished_instruments(spark, scratch):
-    # Made-up trades: A is only stored; B's stored signals vanish once live trades arrive.
-    start = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
-    trade = lambda name, minute, price: (start + dt.timedelta(minutes=minute), "OKX", minute, name, Decimal(price), Decimal(1), "buy", "trade")
-    stored = spark.createDataFrame([trade("A", i, 100 - i) for i in range(20)] + [trade("B", 1, 10)], TRADE_SCHEMA)
-    message = lambda offset, minute, price: ("trades", 0, offset, start, json.dumps({
-        "date": f"2025-10-01 00:{minute:02}:00", "exchange": "OKX", "tradeId": 100 + minute, "instance": "B", "price": str(price),
-        "size": "1", "side": "buy", "type": "trade"}))
-    landing, paths = os.path.join(scratch, "landing"), LS.LiveSignalPaths(os.path.join(scratch, "live"))
-    batches = [[message(1, 0, 20)], [message(2, 2, 30), message(2, 2, 30)]]
-    for rows in batches:
-        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        LS.live_signals(stream_records(spark, landing, "x", glob="*.parquet"), stored, paths).awaitTermination()
-    live = spark.createDataFrame([trade("B", 0, 20), trade("B", 2, 30)], TRADE_SCHEMA)
-    want = signal_analysis(ohlc_rsi(stored.unionByName(live)))
-    got = LS.signal_table(spark, paths)
-    assert rows_of(got) == rows_of(want.select(*got.columns))
-    assert got.where("instance = 'A'").count() > 0

@@ -210,6 +210,18 @@ def type_trade_message_rows(messages: DataFrame, price_scale: int = 4, size_scal
     return typed.select("*", parse_trade_date("date").alias("_date"), F.coalesce(ok, F.lit(False)).alias("_ok"))
 
 
+def typed_trades(typed: DataFrame) -> DataFrame:
+    """The trades among typed messages."""
+    return typed.where("_ok").select(F.col("_date").alias("date"), "exchange", "tradeId", "instance", F.col("_price").alias("price"),
+                                     F.col("_size").alias("size"), "side", "type")
+
+
+def unparsed_records(frames: DataFrame) -> DataFrame:
+    """Records that are not JSON, as rejects."""
+    return frames.where(~F.col("_parsed")).select(
+        *RECORD_KEY, F.lit(None).cast("int").alias("position"), "value", F.lit("not_json").alias("reason"))
+
+
 def bad_trade_message(messages: DataFrame) -> Column:
     """A published trade message that cannot become a trade: a null field or non-decimal price/size."""
     return (F.col("date").isNull() | F.col("tradeId").isNull() | F.col("instance").isNull()

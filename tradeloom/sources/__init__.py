@@ -1,6 +1,6 @@
 """Table and record readers, batch and streaming."""
 
-from tradeloom.sources.stored import read_messages, replace_stored, write_messages
+from tradeloom.sources.stored import managed_table, message_rows, overwrite_days, read_messages, replace_stored, write_messages
 from tradeloom.sources.tables import (RECORD_KEY, RECORD_SCHEMA, SERIES_REQUEST_SCHEMA,
                                       SUBSCRIPTION_SCHEMA, TICKER_RESPONSE_SCHEMA, TRADE_COLUMNS,
                                       TRADE_SCHEMA, distinct_records, read_records, read_table,
@@ -8,5 +8,5 @@ from tradeloom.sources.tables import (RECORD_KEY, RECORD_SCHEMA, SERIES_REQUEST_
 
 __all__ = ["RECORD_KEY", "RECORD_SCHEMA", "SERIES_REQUEST_SCHEMA", "SUBSCRIPTION_SCHEMA",
            "TICKER_RESPONSE_SCHEMA", "TRADE_COLUMNS", "TRADE_SCHEMA", "distinct_records",
-           "read_messages", "read_records", "read_table", "read_trades", "replace_stored", "stream_records", "stream_table",
+           "managed_table", "message_rows", "overwrite_days", "read_messages", "read_records", "read_table", "read_trades", "replace_stored", "stream_records", "stream_table",
            "table_path", "write_messages"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORD_SCHEMA = T.StructType([
@@ -21,6 +22,8 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 RECORD_KEY = ["topic", "partition", "offset"]
+#: Keys of repeated records that are sent to every task.
+MAX_REPEATED = 100_000
 
 TRADE_SCHEMA = T.StructType([
     T.StructField("date", T.TimestampType()),
@@ -96,6 +99,13 @@ def stream_records(spark: SparkSession, data_dir: str, name: str,
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: rows equal in (topic, partition, offset) are landed copies of one record.
 
-    Copies are equal in every column, so a whole-row distinct is exact and plans as a hash
-    aggregate (dropDuplicates on the key would plan a sort aggregate over the value text)."""
-    return records.distinct()
+    Copies are few, so they are looked for among the keys alone, and only their text is shuffled.  Should there be more than
+    ``MAX_REPEATED``, all rows are compared whole."""
+    counted = records.groupBy(*RECORD_KEY).agg(F.count("*").alias("copies")).where("copies > 1").select(*RECORD_KEY)
+    repeated = counted.limit(MAX_REPEATED + 1).collect()
+    if not repeated:
+        return records
+    if len(repeated) > MAX_REPEATED:
+        return records.distinct()
+    keys = F.broadcast(records.sparkSession.createDataFrame(repeated, counted.schema))
+    return records.join(keys, RECORD_KEY, "left_anti").unionByName(records.join(keys, RECORD_KEY, "left_semi").distinct())

@@ -3,8 +3,8 @@
 Each archived message becomes one JSON line whose ``object_name`` is
 ``<prefix>api_data_<yyyyMMdd_HHmmss_ffffff>.json`` (UTC), rather than one object per message.  The
 archives are checkpointed streams; every micro-batch is written under its batch id (a replayed
-batch replaces its own files) and order-book records already archived by an earlier batch are
-skipped through a record ledger, so each frame is written once across restarts.
+batch replaces its own files) and order-book records that an earlier batch has archived are left out, so each
+frame is written once across restarts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeloom.functions import archive_object_name, utc_day
 from tradeloom.operators import tickers as TK
 from tradeloom.sources import RECORD_KEY
-from tradeloom.streaming.sinks import read_output, unseen, write_batch
+from tradeloom.streaming.seen_records import SeenRecords
+from tradeloom.streaming.sinks import read_output, write_batch
 
 PRICES_PREFIX = "prices/"
 ORDERBOOK_PREFIX = "orderbook/"
@@ -55,20 +56,13 @@ def archive_snapshots(responses: DataFrame, root: str, available_now: bool = Tru
 
 def archive_frames(records: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Archive well-formed order-book frames under ``<root>/orderbook`` (JSON lines, by day)."""
-    out, ledger = posixpath.join(root, "orderbook"), posixpath.join(root, "ledger")
+    out, seen = posixpath.join(root, "orderbook"), SeenRecords(posixpath.join(root, "seen"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = TK.relay_frames(batch).select(
+        rows = TK.relay_frames(seen.fresh(batch, batch_id)).select(
             *RECORD_KEY, archive_object_name(ORDERBOOK_PREFIX, "timestamp").alias("object_name"),
             utc_day("timestamp").alias("day"), "value").distinct()
-        rows.persist()
-        try:
-            fresh = rows.join(unseen(rows.select(*RECORD_KEY, "day"), ledger, batch_id, RECORD_KEY),
-                              RECORD_KEY + ["day"], "left_semi")
-            write_batch(fresh, out, batch_id, ["day"], fmt="json")
-            write_batch(rows.select(*RECORD_KEY, "day"), ledger, batch_id, ["day"])
-        finally:
-            rows.unpersist()
+        write_batch(rows, out, batch_id, ["day"], fmt="json")
 
     return _start(records, handle, posixpath.join(root, "checkpoint"), available_now)
 
