@@ -2,7 +2,7 @@ import datetime as dt
 
 from tradeloom.operators import tickers as TK
 from tradeloom.plans import storage_jobs as SJ
-from tradeloom.sources import TICKER_RESPONSE_SCHEMA, read_trades
+from tradeloom.sources import TICKER_RESPONSE_SCHEMA, managed_table, read_trades
 
 T0 = dt.datetime(2025, 10, 10, 10, 0, 0)
 
@@ -44,7 +44,7 @@ def test_poll_status(spark):
 
 
 def test_truncate_keeps_schema(spark, small):
-    out = SJ.truncate_trades(spark, small)
+    out = SJ.truncate_trades(spark, managed_table(read_trades(spark, small), "to_be_emptied"))
     assert out.count() == 0 and out.schema == read_trades(spark, small).schema
 
 

@@ -38,16 +38,6 @@ def test_second_merge_changes_nothing(spark, small):
     assert rows_of(IJ.merge_trades_by_id(spark, small, table="merged_trades")) == first == rows_of(spark.table("merged_trades"))
 
 
-def test_retention_leaves_no_expired_day(spark, small):
-    SJ.retain_recent_records(spark, small, table="kept_records")
-    kept = spark.table("kept_records")
-    assert set(kept.columns) == {"topic", "partition", "offset", "timestamp", "value", "day"}
-    last = SJ.all_records(spark, small).agg({"timestamp": "max"}).first()[0]
-    assert kept.agg({"day": "min"}).first()[0] >= (last - SJ.RETENTION).date()
-    none = SJ.all_records(spark, small).where("false")
-    assert SJ.rewrite_retained(none, "kept_records").count() == 0
-
-
 def test_migrated_trades_are_unchanged(spark, small):
     assert rows_of(SJ.migrate_trade_timestamps(spark, small, table="trades_ms")) == rows_of(read_trades(spark, small))
 

@@ -7,11 +7,13 @@ Each job takes ``(spark, data_dir)``; ``data_dir`` holds ``ticker_responses`` an
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.operators import order_book as OB
 from tradeloom.operators import tickers as TK
-from tradeloom.operators.order_book import order_books
+from tradeloom.operators.feeds import SILENCE_SECONDS, outages
 from tradeloom.session import job_dir, use_utc
 from tradeloom.sources import (TICKER_RESPONSE_SCHEMA, distinct_records, read_records, read_table,
                                stream_records, stream_table)
@@ -30,8 +32,27 @@ def relay_orderbook_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_book_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instrument's full order book as it stood after its last archived frame."""
+    return OB.books_of(_book_changes(spark, data_dir))
+
+
+def order_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instrument's best prices, spread and resting volume, minute by minute."""
+    return OB.book_history(_book_changes(spark, data_dir))
+
+
+def _book_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of all archived frames, parsed once and stored."""
+    use_utc(spark)
+    folder = job_dir(spark, "book_changes")
+    OB.book_changes(read_records(spark, data_dir, "book_records")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def feed_outages(spark: SparkSession, data_dir: str, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Every stretch in which a live feed fell silent, and how many others went on."""
     use_utc(spark)
-    return order_books(read_records(spark, data_dir, "book_records"))
+    tables = [read_records(spark, data_dir, t).select("topic", "timestamp") for t in ("trade_records", "frame_records", "tick_records", "book_records")]
+    return outages(reduce(DataFrame.unionByName, tables), silence_seconds)
 
 
 def _relay(messages: DataFrame, topic: str) -> DataFrame:
