@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from tradeloom.llm import page_text as P
@@ -53,6 +55,21 @@ def test_deep_and_long_pages():
     assert P.main_text("<" * 20_000 + "a") == "<" * 20_000 + "a"
 
 
+@pytest.mark.parametrize("name", [
+    "user-comments", "post-comments", "article-comments", "blog-comments", "fb-comments", "comment-body", "comment-respond", "google-ads", "related-articles"])
+def test_comments_and_adverts_inside_an_article(name):
+    assert P.main_text(f"<article><p>{LONG}</p><div class='x {name}'><p>{LONG}</p></div></article>") == LONG.strip()
+
+
+@pytest.mark.parametrize("page", [
+    "<a " * 350_000, "<a " * 350_000 + ">", "<a \"" * 250_000, "<a '\"" * 200_000 + ">", "<!x" * 350_000, "<script></script" * 65_000, "<b>" * 90_000 + "<p>short</p>" * 60_000,
+    "<b>" * 90_000 + "</i>" * 180_000, "<li>" * 250_000, "<div class=ad>" * 70_000, "<ul><li>" * 120_000, "<p>a, b" * 150_000, "&amp" * 250_000])
+def test_a_megabyte_of_anything_takes_seconds(page):
+    start = time.process_time()
+    P.main_text(page)
+    assert time.process_time() - start < 8  # on a slow machine; most take less than one
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é 🙂</p>", 5), (2, None, None, 5), (1, "u", "<p>é 🙂</p>", 5), (None, "v", "", 5)],
                                   "page_id long, url string, html string, n_chars int")

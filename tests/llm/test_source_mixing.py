@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 
 from odd_rows import DOC_SCHEMA, documents
+from pyspark.sql import functions as F
 
 from tradeloom.llm import source_mixing as M
 
@@ -49,6 +50,20 @@ def test_complete_epochs_come_first_and_quality_counts(spark):
     assert 499 <= len(twice) <= 500 and sum(twice) > 270
 
 
+def test_key_ranges_stay_small_for_any_quality(spark):
+    key = -F.log(1 - F.rand(5)) / F.when(F.col("id") % 3 == 0, 0.1).when(F.col("id") % 3 == 1, 0.17).otherwise(25.0)
+    ranges = spark.range(1_000_000).select(key.alias("key")).groupBy(M.key_range(F.col("key")).alias("range")).agg(
+        F.count("*").alias("n"), F.min("key").alias("least"), F.max("key").alias("most")).orderBy("range").collect()
+    assert max(r.n for r in ranges) < 2 * 1_000_000 / M.KEY_RANGES
+    assert all(a.most < b.least for a, b in zip(ranges, ranges[1:]))
+
+
+def test_a_given_quality_decides_who_is_taken(spark):
+    docs = spark.createDataFrame([(i, "word " * 10, "s", 9.0 if i % 2 else 0.5) for i in range(2000)], "doc_id long, text string, source string, trust double")
+    got = M.mix(docs, share=0.25, weights=[1], quality=F.col("trust")).where("taken > 0").collect()
+    assert 500 <= len(got) <= 501 and sum(r.doc.doc_id % 2 for r in got) > 440
+
+
 def test_empty_tables(spark):
     assert M.mix(spark.createDataFrame([], DOC_SCHEMA)).count() == 0
     empty = spark.createDataFrame([(1, None, None), (2, "", "a")], "doc_id long, text string, source string")

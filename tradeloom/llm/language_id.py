@@ -89,8 +89,8 @@ def learn(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     known = docs.select("text", F.col("lang").cast("string")).where("text is not null and lang is not null")
     ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = (known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-            .withColumn("rank", F.row_number().over(ranked) - 1).where(F.col("rank") < size)
-            .select("lang", "gram", "rank").collect())
+            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= size)  # in this form tasks drop the rest early
+            .select("lang", "gram", (F.col("rank") - 1).alias("rank")).collect())
     langs = sorted({r.lang for r in rows})
     grams = np.unique(np.array([r.gram for r in rows], np.uint64))
     ranks = np.full((len(grams) + 1, len(langs)), size, np.int64)  # the last row stands for unknown n-grams

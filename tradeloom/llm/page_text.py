@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,13 +18,16 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm import text_arrays as A
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+#: Comments, declarations and tags.  An unquoted ``<`` ends the search for a tag's end, so no text is read again and again.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 #: Elements whose content is no text of the page.
 RAW = frozenset({"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "select", "object"})
 #: Elements around the content of a page, never part of it.
 OUTSIDE = frozenset({"head", "nav", "footer", "aside", "form", "button", "dialog", "menu"})
+_RAW_END = {tag: re.compile(f"</{tag}(?![a-z0-9-])", re.I) for tag in RAW}
+CONTENT = ("article", "main")
 VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"})
 #: Elements that start a new block of text.
 BLOCKS = frozenset({
@@ -40,8 +44,10 @@ UNLIKELY = frozenset({
     "sponsored", "subscribe", "toolbar", "widget"})
 #: Words that may stand beside those in such a name, as in ``comment-list``; any other word gives it another meaning.
 BESIDE = frozenset({
-    "area", "bar", "block", "bottom", "box", "buttons", "container", "form", "inner", "left", "links", "list", "main", "outer", "panel", "posts",
+    "area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "form", "inner", "left", "links", "list", "main", "outer", "panel", "posts",
     "primary", "right", "secondary", "section", "signup", "site", "slot", "thread", "top", "unit", "wrap", "wrapper"})
+#: Words that mark an element whatever stands beside them, as in ``user-comments`` or ``google-ads``.
+ALWAYS = frozenset({"ads", "advert", "adverts", "advertisement", "comment", "comments", "disqus"})
 #: A marked element with so many times the text outside marked elements holds the page's content.
 HOLDS_CONTENT = 5
 START = {"article": 25, "main": 25, "div": 5, "section": 5, "blockquote": 3, "td": 3, "pre": 3, "ul": -3, "ol": -3, "dl": -3, "table": 0}
@@ -78,7 +84,7 @@ def _judge(tag: str, attributes: str, inside: bool) -> tuple[bool, bool]:
 
 def _is_mark(name: str) -> bool:
     words = set(re.split(r"[^a-z]+", name)) - {""}
-    return bool(words & UNLIKELY) and words <= UNLIKELY | BESIDE
+    return bool(words & ALWAYS) or bool(words & UNLIKELY) and words <= UNLIKELY | BESIDE
 
 
 def _spare_content(root: Element) -> None:
@@ -123,58 +129,77 @@ def _spare_content(root: Element) -> None:
         waiting = [j for i in spared for j in inside[i]]
 
 
+#: Elements that a paragraph within them, or another one of the second kind, does not end.
+_AROUND_PARAGRAPHS = ("article", "main", "section", "div", "td", "th", "li", "table", "blockquote")
+_AROUND_ITEMS = ("ul", "ol", "dl", "table", "select")
+
+
+class _Path:
+    """The open elements, outermost first, and the places of each kind among them."""
+
+    def __init__(self, root: Element):
+        self.elements, self.places = [root], defaultdict(list)
+
+    def open(self, e: Element) -> None:
+        self.places[e.tag].append(len(self.elements))
+        self.elements[-1].parts.append(e)
+        self.elements.append(e)
+
+    def last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of these kinds; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def close(self, tags: Iterable[str], fence: Iterable[str] = ()) -> None:
+        """End the innermost open element of ``tags`` and all within it, unless one of ``fence`` lies in between."""
+        place = self.last(tags)
+        if place > self.last(fence):
+            for e in self.elements[place:]:
+                self.places[e.tag].pop()
+            del self.elements[place:]
+
+
 def parse(page: str) -> Element:
-    """The tree of a page.  Wrong nesting is mended: unknown end tags are ignored, open elements end with their parent."""
-    root = node = Element("html", None)
-    at, content, marks = 0, 0, False
-    while found := _TOKEN.search(page, at):
+    """The tree of a page.  Wrong nesting is mended: unknown end tags are ignored, open elements end with their parent.
+
+    Every element is opened and closed once, so time grows with the page's length, however it is nested."""
+    root = Element("html", None)
+    path, at, marks = _Path(root), 0, False
+    end = page.rfind(">") + 1  # nothing after it is a tag
+    while found := _TOKEN.search(page, at, end):
         if found.start() > at:
-            node.parts.append(page[at:found.start()])
+            path.elements[-1].parts.append(page[at:found.start()])
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
-            continue
-        if found[1]:
-            up = node
-            while up and up.tag != tag:
-                up = up.parent
-            if up and up.parent:
-                node = up.parent
-            if tag in ("article", "main"):
-                content = max(content - 1, 0)
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                at = len(page)
+        elif found[1]:
+            path.close([tag])
         elif tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            close = _RAW_END[tag].search(page, at)
+            at = page.find(">", close.end()) + 1 if close else 0
+            if not at:
+                return _finished(root, marks)
         elif tag in VOID:
             if tag in BLOCKS:
-                node.parts.append(Element(tag, node))
+                path.elements[-1].parts.append(Element(tag, path.elements[-1]))
         elif tag not in ("html", "body"):
             if tag in BLOCKS:
-                node = _leave(node, {"p"}, ("article", "main", "section", "div", "td", "th", "li", "table", "blockquote"))
-            node = _leave(node, CLOSES.get(tag, ()), ("ul", "ol", "dl", "table", "select"))
-            content += tag in ("article", "main")
-            child = Element(tag, node, *_judge(tag, found[3], content > 0))
+                path.close(["p"], _AROUND_PARAGRAPHS)
+            path.close(CLOSES.get(tag, ()), _AROUND_ITEMS)
+            child = Element(tag, path.elements[-1], *_judge(tag, found[3], tag in CONTENT or path.last(CONTENT) > 0))
             marks = marks or child.marked
-            node.parts.append(child)
-            node = child
-    if at < len(page):
-        node.parts.append(page[at:])
+            path.open(child)
+    tail = page[at:]
+    path.elements[-1].parts.append(tail[:tail.find("<!--")] if "<!--" in tail else tail)
+    return _finished(root, marks)
+
+
+def _finished(root: Element, marks: bool) -> Element:
     if marks:
         _spare_content(root)
     return root
 
 
-def _leave(node: Element, tags: set[str] | tuple, fence: tuple[str, ...]) -> Element:
-    """Close the nearest open element of ``tags``, unless one of ``fence`` lies in between."""
-    up = node
-    while tags and up.parent:
-        if up.tag in tags:
-            return up.parent
-        if up.tag in fence:
-            break
-        up = up.parent
-    return node
-
-
 def _kept(root: Element) -> list[Element]:
     """All elements that are not dropped, parents first."""
     out, stack = [], [root]

@@ -5,11 +5,13 @@ budget is filled by weighted sampling without replacement: each document draws a
 rate is its quality weight, and documents are taken in key order until the budget is spent.
 
 Order and running sums need no single task per source: keys fall into ranges, ranges are summed first, and only
-documents within one range are sorted together.
+documents within one range are sorted together.  Ranges are equally wide in the logarithm of the key.  An exponential key's
+logarithm is spread alike for every rate, with at most 1/e of all keys per unit, so ranges stay small whatever the weights are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_EPOCHS = 2
+#: A range of keys holds no more than one in so many documents of a source, give or take chance.
 KEY_RANGES = 4096
 WORD = "[^\\x20\\x09-\\x0D]+"
 
@@ -33,6 +36,11 @@ def text_quality(text: Column, size: Column) -> Column:
     return F.greatest(F.lit(0.1), 1 - symbols / (3.0 * F.greatest(size, F.lit(1))))
 
 
+def key_range(key: Column) -> Column:
+    """The range of an exponential key; ranges rise with keys."""
+    return F.floor(F.log(F.greatest(key, F.lit(1e-300))) * (KEY_RANGES / math.e))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                    max_epochs: float = MAX_EPOCHS) -> DataFrame:
     """Add each source's ``target`` to ``source`` and ``source_size`` (one row per source).
@@ -56,9 +64,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def mix(docs: DataFrame, carry: Sequence[str] = ("doc_id",), seed: int = 0, weights: Sequence[float] = WEIGHTS,
-        share: float = SHARE, max_epochs: float = MAX_EPOCHS) -> DataFrame:
+        share: float = SHARE, max_epochs: float = MAX_EPOCHS, quality: Column | None = None) -> DataFrame:
     """How many words the mix takes from every document.
 
+    ``quality`` is a positive weight per document, such as a model's score; by default it is ``text_quality``.
+
     Returns ``doc`` (a struct of the ``carry`` columns), ``size``, ``source_size``, ``target`` and ``taken`` (words, repeats
     counted).  The document at the budget's edge gives only the words that still fit, so a source meets its
     target to the word.  Keys are hashes of id and text: reruns agree, and rows equal in both are
@@ -66,10 +76,10 @@ def mix(docs: DataFrame, carry: Sequence[str] = ("doc_id",), seed: int = 0, weig
     size = word_count(F.col("text"))
     unit = (F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND((1 << 53) - 1) + 0.5) / float(1 << 53)
     rows = docs.select(F.struct(*carry).alias("doc"), F.col("source").cast("string").alias("source"), size.alias("size"),
-                       (-F.log(unit)).alias("_draw"), text_quality(F.col("text"), size).alias("_quality"))
+                       (-F.log(unit)).alias("_draw"), (text_quality(F.col("text"), size) if quality is None else quality).alias("_quality"))
     rows = rows.withColumn("_key", F.col("_draw") / F.col("_quality")).select(
         "doc", "size", "_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
-        F.floor((1 - F.exp(-F.col("_key"))) * KEY_RANGES).alias("_range"))
+        key_range(F.col("_key")).alias("_range"))
     ranges = rows.groupBy("_source", "_range").agg(F.sum("size").alias("_words"))
     sources = (ranges.groupBy("_source").agg(F.sum("_words").alias("source_size"))
                .withColumn("source", F.when(F.col("_source") != "", F.substring("_source", 2, 1 << 30))))
