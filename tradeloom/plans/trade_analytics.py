@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions import utc_day
 from tradeloom.operators import candles as C
 from tradeloom.operators import signals as S
+from tradeloom.operators.lead_lag import lead_lag
 from tradeloom.session import use_utc
 from tradeloom.sources import read_trades
 
@@ -68,6 +69,12 @@ def candles_since(spark: SparkSession, data_dir: str, t: str = DEFAULT_SINCE) ->
     return candles.where(F.col("time_interval_start") > _since(t))
 
 
+def instrument_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each instrument's minute returns go with every other's 0 to 10 minutes later."""
+    use_utc(spark)
+    return lead_lag(C.time_candles(read_trades(spark, data_dir)))
+
+
 def signals_since(spark: SparkSession, data_dir: str, t: str = DEFAULT_SINCE) -> DataFrame:
     """Signal study rows strictly after ``t`` (UTC), all windows over the full history."""
     signals = rsi_signal_analysis(spark, data_dir, candle_view=None, view=None)
