@@ -1,17 +1,17 @@
 import datetime as dt
+from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import duck_rows, rows_of
+from helpers import duck_rows, norm, rows_of
 from tradeloom.operators import candles as C
 from tradeloom.operators import signals as S
 from tradeloom.plans import trade_analytics as TA
 
 ORACLE = [
-    ("ohlc_rsi_candles", TA.OHLC_RSI_CANDLES_SQL), ("candles_since", TA.CANDLES_SINCE_SQL),
-    ("instrument_ohlc_rsi", TA.INSTRUMENT_OHLC_RSI_SQL), ("ohlc_rsi_candles_1h", TA.OHLC_RSI_CANDLES_1H_SQL),
     ("ohlcv_daily", TA.OHLCV_DAILY_SQL), ("count_trades", TA.COUNT_TRADES_SQL),
     ("duplicate_trades_report", TA.DUPLICATE_TRADES_REPORT_SQL),
 ]
@@ -27,6 +27,42 @@ def test_matches_sql(spark, data_root, scale, name, sql):
     assert rows_of(df) == expected
 
 
+def candles_by_hand(data_dir, seconds=60):
+    """The candle view by a plain loop over each instrument's trades."""
+    series = defaultdict(lambda: defaultdict(list))
+    for t in pq.read_table(f"{data_dir}/trades.parquet").to_pylist():
+        at = t["date"].replace(tzinfo=dt.timezone.utc)
+        start = dt.datetime.fromtimestamp(at.timestamp() // seconds * seconds, dt.timezone.utc)
+        series[t["instance"]][start].append((at, t["tradeId"], t["price"], t["size"], t["side"]))
+    out = []
+    for instance, candles in series.items():
+        last, steps = 0, []
+        for start, trades in sorted(candles.items()):
+            trades.sort()
+            prices = [t[2] for t in trades]
+            bought, sold = (sum((t[3] for t in trades if t[4] == side), Decimal(0)) for side in ("buy", "sell"))
+            volume = sum(t[3] for t in trades)
+            steps = [*steps[-13:], prices[-1] - last]
+            last = prices[-1]
+            up, down = (float(sum(max(s * x, 0) for x in steps)) / len(steps) for s in (1, -1))
+            out.append((instance, start, prices[0], max(prices), min(prices), last, volume, bought, sold,
+                        round((float(bought) - float(sold)) / float(volume) * 100 * 100) / 100 if volume else None,
+                        round((100 - 100 / (1 + up / down)) * 100) / 100 if down else 100.0))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_candles_equal_a_plain_loop(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    expected = lambda rows: sorted((tuple(map(norm, r)) for r in rows), key=repr)
+    minutes = candles_by_hand(data_dir)
+    assert rows_of(TA.ohlc_rsi_candles(spark, data_dir)) == expected(minutes)
+    since = dt.datetime(2025, 10, 9, 13, tzinfo=dt.timezone.utc)
+    assert rows_of(TA.candles_since(spark, data_dir, "2025-10-09 13:00:00")) == expected(r for r in minutes if r[1] > since)
+    assert rows_of(TA.instrument_ohlc_rsi(spark, data_dir, "ETH-USDT")) == expected(r[1:] for r in minutes if r[0] == "ETH-USDT")
+    assert rows_of(TA.ohlc_rsi_candles_1h(spark, data_dir)) == expected(candles_by_hand(data_dir, 3600))
+
+
 def test_views_are_registered_and_ordered(spark, small):
     df = TA.rsi_signal_analysis(spark, small)
     assert spark.catalog.tableExists("ohlc_rsi_candles") and spark.catalog.tableExists("rsi_signal_analysis")
