@@ -48,12 +48,6 @@ def parse_ticks(records: DataFrame) -> DataFrame:
         F.map_contains_key(m, F.lit("sz")).alias("_has_sz"))
 
 
-def typed_tick_rows(parsed: DataFrame) -> DataFrame:
-    """The typed tick stream: one row per JSON-object record with its record columns."""
-    return parsed.where(F.col("_m").isNotNull()).select(
-        *RECORD_KEY, "timestamp", "ts", "exchange", "instId", "px", "sz", "side")
-
-
 def dashboard_ticks(parsed: DataFrame, step: float = PRICE_STEP) -> DataFrame:
     """Ticks as the live dashboard folds them: ``ts`` defaults to the record time (epoch ms) and is
     normalised to milliseconds, ``px`` (default 0) is snapped to the tick grid, ``sz`` defaults to 0.
