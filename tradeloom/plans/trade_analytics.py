@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions import utc_day
 from tradeloom.operators import candles as C
 from tradeloom.operators import signals as S
+from tradeloom.operators.forecasts import reversal_forecast
 from tradeloom.operators.lead_lag import lead_lag
 from tradeloom.session import use_utc
 from tradeloom.sources import read_trades
@@ -147,6 +148,15 @@ def rsi_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.backtest(_signals(spark, data_dir))
 
 
+def signal_reversal_forecast(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """How likely each signal since ``split`` (UTC) is to reverse, learned from the signals before it; by default those since
+    the start of the day before the latest trade's."""
+    use_utc(spark)
+    trades = read_trades(spark, data_dir)
+    start = _since(split) if split else trades.agg(F.date_sub(utc_day(F.max("date")), 1).cast("timestamp")).scalar()
+    return reversal_forecast(C.ohlc_rsi(trades, edge="null"), start)
+
+
 def ohlcv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV candles with side volumes, imbalance and trade count per instrument."""
     use_utc(spark)
