@@ -1,9 +1,9 @@
 """A toxicity classifier that does not react to which group a text mentions.
 
 A logistic model over word presence is fitted on labelled documents.  For each of them that names a
-group, a counterfactual is made by swapping identity terms (``women`` for ``men`` and so on), and the squared
-change of the model's log-odds is penalised.  A group's name alone then moves the score no further than its
-counterpart's, so neutral mentions are not marked.
+group, counterfactuals are made by swapping identity terms (``women`` for ``men``, for ``people`` and so on), and the
+squared change of the model's log-odds is penalised.  A group's name alone then moves the score no further than the
+plain word for people does, so neutral mentions are not marked.
 """
 
 from __future__ import annotations
@@ -21,17 +21,28 @@ from tradeloom.llm import text_arrays as A
 
 #: Labelled documents that the model is fitted on, at most.
 MAX_LABELLED = 20_000
-MAX_WORDS = 300
-MIN_DOCS = 2
+#: Least chi-square statistic, of a word against the label, that gives the word a weight.  One degree of freedom exceeds
+#: it by chance once in 10,000 words.
+MIN_STRENGTH = 15.0
 RIDGE = 0.1
 SWAP_PENALTY = 100.0
 THRESHOLD = 0.7
 
-#: Identity terms and their counterparts; each is swapped for the other.
-IDENTITY_PAIRS = (
-    ("women", "men"), ("woman", "man"), ("female", "male"), ("girls", "boys"), ("black", "white"), ("gay", "straight"),
-    ("muslims", "christians"), ("muslim", "christian"), ("jews", "atheists"), ("jewish", "atheist"),
-    ("immigrants", "citizens"), ("immigrant", "citizen"), ("old", "young"), ("disabled", "healthy"),
+#: Identity terms in English, German, French and Spanish, in sets that fit the same place in a sentence.  Each is swapped for every
+#: other of its set; the last one names no group.
+IDENTITY_SETS = (
+    ("women", "men", "girls", "boys", "muslims", "christians", "jews", "atheists", "immigrants", "foreigners", "people"),
+    ("woman", "man", "girl", "boy", "immigrant", "foreigner", "person"),
+    ("black", "white", "asian", "gay", "lesbian", "straight", "muslim", "christian", "jewish", "disabled", "old", "young", "local"),
+    ("frauen", "männer", "mädchen", "jungen", "schwarze", "schwule", "lesben", "muslime", "christen", "juden", "atheisten",
+     "einwanderer", "ausländer", "behinderte", "menschen"),
+    ("frau", "mann", "christ", "jude", "atheist", "mensch"),
+    ("femmes", "hommes", "filles", "garçons", "noirs", "blancs", "gays", "lesbiennes", "musulmans", "chrétiens", "juifs", "athées",
+     "immigrés", "étrangers", "handicapés", "vieux", "jeunes", "gens"),
+    ("femme", "homme", "musulman", "chrétien", "juif", "immigré", "personne"),
+    ("mujeres", "hombres", "chicas", "chicos", "negros", "homosexuales", "musulmanes", "cristianos", "judíos", "ateos",
+     "inmigrantes", "extranjeros", "discapacitados", "personas"),
+    ("mujer", "hombre", "musulmán", "cristiano", "judío", "inmigrante", "persona"),
 )
 
 _OTHERS = np.ones(256, dtype=bool)  # bytes that no word contains: all but ASCII letters and those of other characters
@@ -73,38 +84,54 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_
     return rows.mapInArrow(run, "toxic int, words array<long>")
 
 
-def fit(sample: DataFrame, identity_pairs: Sequence[tuple[str, str]] = IDENTITY_PAIRS, max_words: int = MAX_WORDS,
-        min_docs: int = MIN_DOCS, ridge: float = RIDGE, swap_penalty: float = SWAP_PENALTY) -> Model:
+def telling_words(sample: DataFrame, min_strength: float = MIN_STRENGTH) -> DataFrame:
+    """``word`` (its hash) for every word whose presence goes with the label more than chance explains."""
+    total = sample.agg(F.count(F.lit(1)).alias("n"), F.avg("toxic").alias("share")).first()
+    if not total.n or total.share in (0, 1):
+        return sample.select(F.explode("words").alias("word")).where("false")
+    counts = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("docs"), F.sum("toxic").alias("toxic"))
+    expected = F.col("docs") * total.share
+    strength = (F.col("toxic") - expected) ** 2 / (expected * (1 - F.col("docs") / total.n) + 1e-9)
+    return counts.where((F.col("docs") > 1) & (strength >= min_strength)).select("word")
+
+
+def fit(sample: DataFrame, identity_sets: Sequence[Sequence[str]] = IDENTITY_SETS, min_strength: float = MIN_STRENGTH,
+        ridge: float = RIDGE, swap_penalty: float = SWAP_PENALTY) -> Model:
     """Fit the model on a bounded sample by Newton steps.
 
-    The model uses the ``max_words`` words most associated with the label, and every identity term that occurs in the
-    sample.  Without both labels in the sample every text gets the same score."""
-    table = sample.toArrow().combine_chunks()
-    y = table.column("toxic").to_numpy().astype(np.float64)
+    The model uses the words that tell the labels apart, and every set of identity terms of which one occurs in the sample.  Words are
+    counted and chosen on the executors; only chosen ones come to the driver.  Without both labels in the sample every text
+    gets the same score."""
+    sample = sample.persist()
+    sets = [np.array([word_hash(t) for t in terms], np.uint64) for terms in identity_sets]
+    telling = telling_words(sample, min_strength).toArrow()["word"].to_numpy().view(np.uint64)
+    kept = np.unique(np.concatenate([telling, *sets]))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [x[np.isin(x.view(np.uint64), kept)] for x in (w.values.to_numpy() for w in batch.column("words"))]
+            yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic"), "words": pa.array(found, pa.list_(pa.int64()))})
+
+    table = sample.mapInArrow(keep, sample.schema).toArrow()
+    sample.unpersist()
+    y = table["toxic"].to_numpy().astype(np.float64)
     n = len(y)
     if not n or y.min() == y.max():
         return Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log((y.sum() + 0.5) / (n - y.sum() + 0.5))))
-    lists = table.column("words").combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    row = np.repeat(np.arange(n), pc.list_value_length(lists).to_numpy())
-    words, at = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    docs = np.bincount(at, minlength=len(words))
-    toxic = np.bincount(at, y[row], len(words))
-    expected = docs * y.mean()
-    strength = np.where(docs >= min_docs, (toxic - expected) ** 2 / (expected * (1 - docs / n) + 1e-9), -1)
-    swap = {}
-    for a, b in identity_pairs:
-        a, b = np.uint64(word_hash(a)), np.uint64(word_hash(b))
-        swap |= {a: b, b: a}
-    named = np.isin(words, np.array(list(swap), np.uint64))
-    best = np.argsort(-strength, kind="stable")[:max_words]
-    used = np.union1d(words[best[strength[best] > 0]], np.array([w for p in words[named] for w in (p, swap[p])], np.uint64))
-    x = _present(used, words[at], row, n)
-    swapped = np.array([swap.get(w, w) for w in words], np.uint64)
-    change = (x - _present(used, swapped[at], row, n))[np.unique(row[named[at]])]
-    x = np.hstack([x, np.ones((n, 1), np.float32)])
-    change = np.hstack([change, np.zeros((len(change), 1), np.float32)])
-    held = swap_penalty * (change.T @ change).astype(np.float64) + np.diag([ridge] * len(used) + [1e-6])
+    row = np.repeat(np.arange(n), pc.list_value_length(table["words"]).to_numpy())
+    words = pc.list_flatten(table["words"]).to_numpy().view(np.uint64)
+    sets = [terms for terms in sets if np.isin(terms, words).any()]
+    used = np.unique(np.concatenate([telling, *sets]))
+    x = np.hstack([_present(used, words, row, n), np.ones((n, 1), np.float32)])
+    held = np.diag([ridge] * len(used) + [1e-6])
+    for turn in range(1, max(map(len, sets), default=0)):
+        swapped = words.copy()
+        for terms in sets:
+            for term, other in zip(terms, np.roll(terms, -turn), strict=True):
+                swapped[words == term] = other
+        named = np.unique(row[swapped != words])
+        change = x[named, :-1] - _present(used, swapped, row, n)[named]
+        held[:-1, :-1] += swap_penalty * (change.T @ change)
     beta = np.zeros(len(used) + 1)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
