@@ -121,37 +121,76 @@ def fit(sample: DataFrame, identity_sets: Sequence[Sequence[str]] = IDENTITY_SET
     row = np.repeat(np.arange(n), pc.list_value_length(table["words"]).to_numpy())
     words = pc.list_flatten(table["words"]).to_numpy().view(np.uint64)
     sets = [terms for terms in sets if np.isin(terms, words).any()]
-    used = np.unique(np.concatenate([telling, *sets]))
-    x = np.hstack([_present(used, words, row, n), np.ones((n, 1), np.float32)])
-    held = np.diag([ridge] * len(used) + [1e-6])
+    identity = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]))
+    used = np.union1d(telling, identity)
+    held = swap_penalty * _swap_changes(words, row, sets, identity)
+    inside = np.isin(words, used)
+    return Model(used, *_minimise(row[inside], np.searchsorted(used, words[inside]), y, len(used), ridge, held, np.searchsorted(used, identity)))
+
+
+def _swap_changes(words: np.ndarray, row: np.ndarray, sets: Sequence[np.ndarray], identity: np.ndarray) -> np.ndarray:
+    """A matrix ``m`` such that ``w @ m @ w`` is the sum, over all counterfactuals, of the squared change of the log-odds under
+    weights ``w`` of the identity terms."""
+    named = np.isin(words, identity)
+    text, row = np.unique(row[named], return_inverse=True)
+    words = words[named]
+
+    def present(terms: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(text), len(identity)))
+        out[row, np.searchsorted(identity, terms)] = 1
+        return out
+
+    total = np.zeros((len(identity), len(identity)))
     for turn in range(1, max(map(len, sets), default=0)):
         swapped = words.copy()
         for terms in sets:
             for term, other in zip(terms, np.roll(terms, -turn), strict=True):
                 swapped[words == term] = other
-        named = np.unique(row[swapped != words])
-        change = x[named, :-1] - _present(used, swapped, row, n)[named]
-        held[:-1, :-1] += swap_penalty * (change.T @ change)
-    beta = np.zeros(len(used) + 1)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (p - y) + held @ beta
-        curve = x.T @ (x * (p * (1 - p) + 1e-6)[:, None]) + held
-        step = np.linalg.solve(curve, slope)
+        change = present(words) - present(swapped)
+        total += change.T @ change
+    return total
+
+
+def _minimise(row: np.ndarray, word: np.ndarray, y: np.ndarray, n_words: int, ridge: float, held: np.ndarray,
+              held_at: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias of the penalised logistic model, by Newton steps that conjugate gradients solve.
+
+    Only the places of words are kept, never a matrix of texts by words, so memory follows the number of words in the texts."""
+
+    def odds(beta: np.ndarray) -> np.ndarray:
+        return np.bincount(row, beta[word], len(y)) + beta[-1]
+
+    def gather(per_text: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(word, per_text[row], n_words), per_text.sum())
+
+    def penalty(beta: np.ndarray) -> np.ndarray:
+        out = np.append(ridge * beta[:-1], 1e-6 * beta[-1])
+        out[held_at] += held @ beta[held_at]
+        return out
+
+    beta = np.zeros(n_words + 1)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(odds(beta), -30, 30)))
+        spread = p * (1 - p) + 1e-6
+        scale = gather(spread) + np.append(np.full(n_words, ridge), 1e-6)
+        scale[held_at] += np.diag(held)
+        left = gather(p - y) + penalty(beta)
+        step, near = np.zeros(n_words + 1), left / scale
+        way, size = near, left @ near
+        goal = 1e-16 * size
+        for _ in range(500):
+            if size <= goal:
+                break
+            curved = gather(spread * odds(way)) + penalty(way)
+            length = size / (way @ curved)
+            step, left = step + length * way, left - length * curved
+            near = left / scale
+            size, before = left @ near, size
+            way = near + size / before * way
         beta -= step * min(1.0, 4 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-6:
             break
-    return Model(used, beta[:-1], float(beta[-1]))
-
-
-def _present(used: np.ndarray, hashes: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
-    """A row per document and a column per used word: 1 where the document has the word."""
-    out = np.zeros((n, len(used)), np.float32)
-    if len(used):
-        at = np.minimum(np.searchsorted(used, hashes), len(used) - 1)
-        hit = used[at] == hashes
-        out[row[hit], at[hit]] = 1
-    return out
+    return beta[:-1], float(beta[-1])
 
 
 def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
