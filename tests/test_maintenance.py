@@ -74,6 +74,19 @@ def test_repair_keeps_each_trade_once_and_in_order(spark, small):
     assert [f for f in files(folder) if f not in stored] and all(f in stored for f in files(folder) if not f.startswith(f"day={day}"))
 
 
+def test_repair_works_whatever_overwrite_mode_the_session_has(spark, small):
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "static")
+    try:
+        SJ.repair_trades_table(spark, small, "repaired_static")
+        assert spark.conf.get(mode).lower() == "static"
+    finally:
+        spark.conf.set(mode, before)
+    given = read_trades(spark, small)
+    assert rows_of(spark.table("tradeloom.repaired_static").select(*given.columns)) == rows_of(given.dropDuplicates(["instance", "tradeId"]))
+
+
 def test_filters_skip_most_of_an_appended_day(spark, scratch):
     day = spark.range(400_000).select(
         F.timestamp_seconds(F.lit(1759276800) + F.col("id") % 86400).alias("date"), F.lit("OKX").alias("exchange"), F.col("id").alias("tradeId"),
