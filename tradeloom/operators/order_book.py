@@ -36,9 +36,11 @@ def book_changes(records: DataFrame) -> DataFrame:
 
 
 def since_last_snapshot(changes: DataFrame) -> DataFrame:
-    """Each instrument's last snapshot and the updates after it; instruments without a snapshot are left out."""
+    """Each instrument's last snapshot and the updates after it; instruments without a snapshot are left out.
+
+    The starts, a row an instrument, go to every task, so that a busy instrument's changes need not meet in one."""
     starts = changes.where("action = 'snapshot'").groupBy("instId").agg(F.max("at").alias("start"))
-    return changes.join(starts, "instId").where(F.col("at") >= F.col("start"))
+    return changes.join(F.broadcast(starts), "instId").where(F.col("at") >= F.col("start"))
 
 
 def level_entries(changes: DataFrame, *keep: str) -> DataFrame:
