@@ -38,6 +38,14 @@ def test_second_merge_changes_nothing(spark, small):
     assert rows_of(IJ.merge_trades_by_id(spark, small, table="merged_trades")) == first == rows_of(spark.table("merged_trades"))
 
 
+def test_merge_sends_no_table_to_every_task(spark, small):
+    stored = read_trades(spark, small)
+    new = stored.limit(50).selectExpr("*", "date as timestamp", "0 as partition", "tradeId as offset")
+    merged = IJ.merge_by_trade_id(stored, new)
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(merged) == rows_of(stored.distinct())
+
+
 def test_migrated_trades_are_unchanged(spark, small):
     assert rows_of(SJ.migrate_trade_timestamps(spark, small, table="trades_ms")) == rows_of(read_trades(spark, small))
 
