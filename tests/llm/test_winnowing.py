@@ -6,6 +6,7 @@ import pytest
 from odd_rows import DOC_SCHEMA, documents, texts
 
 from tradeloom.llm import winnowing as W
+from tradeloom.llm.corpus_jobs import edited_copy_likeness
 
 
 def plain_positions(text, gram, window):
@@ -49,6 +50,14 @@ def test_digests_stand_for_entries(spark):
         assert short[i].near_edited == r.near_edited
 
 
+def test_job_returns_the_fingerprints_themselves(spark, scratch):
+    docs = documents(spark, ["one text of some words", "another text of other words", None], repeat=False)
+    docs.write.parquet(scratch + "/documents.parquet")
+    texts_by_id = {r.doc_id: r.text or "" for r in docs.collect()}
+    got = {r.doc_id: r.fingerprint for r in edited_copy_likeness(spark, scratch).collect()}
+    assert got == {i: W.winnow(text).text() for i, text in texts_by_id.items()}
+
+
 @pytest.mark.parametrize("n_parts", [1, 4, 40])
 def test_every_document_meets_its_successor(spark, n_parts):
     made = [t for t in texts() if t is None or len(t) < 3000]
