@@ -2,6 +2,8 @@ from odd_rows import DOC_SCHEMA, documents
 from pyspark.sql import functions as F
 
 import corpus_pipeline as C
+from tradeloom.llm import piece_tokens
+from tradeloom.llm.corpus_jobs import piece_model
 
 
 def test_stages_take_odd_rows_and_keep_the_columns(spark):
@@ -40,6 +42,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(got, key=str) == sorted([(7, cat), (None, dog), *rows[-2:]], key=str)
 
 
+def test_encoded_documents_carry_their_ids(spark):
+    made = ["the cat sat on the mat", "Größe 漢字", "", None]
+    library = piece_tokens.processor(piece_model())
+    got = {r.doc_id: r.ids for r in C.encode(spark, documents(spark, made, repeat=False), "").collect()}
+    assert got == {i * 3: library.encode(text or "") for i, text in enumerate(made)}
+
+
 def test_whole_run(spark, small):
     got = C.run(spark, small)
     assert got.count() > 100 and got.where("n_corrected > 0").count() == 0
