@@ -50,6 +50,19 @@ def test_expired_days_are_dropped_in_place(spark):
     assert files(location(spark, table)) == after  # nothing expired since
 
 
+def test_expiry_keeps_other_days_whatever_overwrite_mode_the_session_has(spark):
+    rows = [("t", 0, i, START + dt.timedelta(hours=6 * i), "x") for i in range(60)]
+    table = managed_table(spark.createDataFrame(rows, RECORD_SCHEMA).withColumn("day", F.to_date("timestamp")), "expiring_static", ["day"])
+    mode, as_of = "spark.sql.sources.partitionOverwriteMode", rows[-1][3]
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "static")
+    try:
+        left = SJ.drop_expired(spark, table, as_of)
+    finally:
+        spark.conf.set(mode, before)
+    assert {r.offset for r in left.collect()} == {r[2] for r in rows if r[3] >= as_of - SJ.RETENTION}
+
+
 def test_repair_keeps_each_trade_once_and_in_order(spark, small):
     given = read_trades(spark, small)
     report = SJ.repair_trades_table(spark, small, "repaired")
