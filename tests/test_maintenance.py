@@ -100,6 +100,21 @@ def test_repair_works_whatever_overwrite_mode_the_session_has(spark, small):
     assert rows_of(spark.table("tradeloom.repaired_static").select(*given.columns)) == rows_of(given.dropDuplicates(["instance", "tradeId"]))
 
 
+def test_repair_neither_needs_nor_sets_the_overwrite_mode_of_the_session(spark, small, monkeypatch):
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "static")
+    try:
+        with monkeypatch.context() as m:  # as if another job of the session put its own mode back at once
+            m.setattr(type(spark.conf), "set", lambda *_: None)
+            report = SJ.repair_trades_table(spark, small, "repaired_beside_others")
+            totals = report.agg(F.sum("rows_before"), F.sum("rows_after")).first()
+    finally:
+        spark.conf.set(mode, before)
+    given = read_trades(spark, small)
+    assert tuple(totals) == (given.count(), given.dropDuplicates(["instance", "tradeId"]).count()) and totals[0] > totals[1]
+
+
 def test_filters_skip_most_of_an_appended_day(spark, scratch):
     day = spark.range(400_000).select(
         F.timestamp_seconds(F.lit(1759276800) + F.col("id") % 86400).alias("date"), F.lit("OKX").alias("exchange"), F.col("id").alias("tradeId"),
