@@ -118,6 +118,16 @@ def test_five_minute_requests_get_the_same_series_by_interval(spark, small):
         rows_of(by_interval.where(by_interval.request_id.isin(five)))
 
 
+def test_a_series_is_built_once_for_all_its_requests(spark):
+    candles = K.tick_candles(K.dashboard_ticks(K.parse_ticks(tick_records(spark))))
+    targets = spark.createDataFrame([(i, 0, t) for i, t in enumerate("XXXYZ")], "request_id bigint, position int, target string")
+    answers = K.answer_series(targets, candles)
+    got = {r.request_id: r.datapoints for r in answers.collect()}
+    assert got[0] == got[1] == got[2] != got[3] and got[0] and got[3] and got[4] == []
+    plan = answers._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("transform(")  # below the join, not for each of its rows
+
+
 @pytest.mark.parametrize("every", [7, 60, 600])
 def test_revision_counts_equal_counted_windows(spark, every):
     ticks = H.hopping_ticks(tick_records(spark).distinct())
